@@ -1,10 +1,7 @@
-"""Dates named in notice bodies and the days they cover."""
+"""Dates named in notice bodies and the days they cover, as SQL expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from mailledger import config
 
 # Date tokens, tried in this order at each position: yyyy-MM-dd, d/M/yyyy, d-M-yyyy.
@@ -16,34 +13,29 @@ DATE_TOKEN = (
 )
 
 
-def _token_date(token: Column) -> Column:
-    iso = token.rlike(r"^[0-9]{4}-")
-    pieces = F.split(token, r"[/-]")
-    year = F.when(iso, pieces[0]).otherwise(pieces[2]).cast("int")
-    month = pieces[1].cast("int")
-    day = F.when(iso, pieces[2]).otherwise(pieces[0]).cast("int")
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(year >= 1, F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def body_dates(body: Column) -> Column:
+def body_dates_sql(body: str) -> str:
     """Real calendar dates named in ``body``, in text order, repeats kept.
 
     An empty array when the body is NULL or names none; impossible dates
-    (31/02/2024, month 13) are dropped.
+    (31/02/2024, month 13, year 0) are dropped.
     """
-    tokens = F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(DATE_TOKEN), 1)
-    return F.array_compact(F.transform(tokens, _token_date))
+    tokens = f"regexp_extract_all(coalesce({body}, ''), r'{DATE_TOKEN}', 1)"
+    as_date = (
+        "t -> CASE WHEN t RLIKE '^[0-9]{4}-' "
+        "THEN try_to_date(t, 'yyyy-MM-dd') "
+        "ELSE try_to_date(format_string('%04d-%02d-%02d', "
+        "int(split(t, '[/-]')[2]), int(split(t, '[/-]')[1]), int(split(t, '[/-]')[0])), 'yyyy-MM-dd') END"
+    )
+    real = f"filter(transform({tokens}, {as_date}), d -> d IS NOT NULL AND year(d) >= 1)"
+    return real
 
 
-def span_too_long(dates: Column, max_days: int = config.MAX_SPAN_DAYS) -> Column:
+def span_too_long_sql(dates: str, max_days: int = config.MAX_SPAN_DAYS) -> str:
     """True when the latest minus the earliest date exceeds ``max_days``."""
-    return F.coalesce(
-        F.datediff(F.array_max(dates), F.array_min(dates)) > F.lit(max_days), F.lit(False)
-    )
+    return f"coalesce(datediff(array_max({dates}), array_min({dates})) > {int(max_days)}, false)"
 
 
-def covered_days(dates: Column, sent_date: Column, max_days: int = config.MAX_SPAN_DAYS) -> Column:
+def covered_days_sql(dates: str, sent_date: str, max_days: int = config.MAX_SPAN_DAYS) -> str:
     """Days a notice covers.
 
     No dates: the send date (a one-element array, NULL inside when unknown).
@@ -51,7 +43,7 @@ def covered_days(dates: Column, sent_date: Column, max_days: int = config.MAX_SP
     from the earliest to the latest date, inclusive, each once.
     """
     return (
-        F.when(F.size(dates) == 0, F.array(sent_date))
-        .when(span_too_long(dates, max_days), F.array().cast("array<date>"))
-        .otherwise(F.sequence(F.array_min(dates), F.array_max(dates)))
+        f"CASE WHEN size({dates}) = 0 THEN array({sent_date}) "
+        f"WHEN {span_too_long_sql(dates, max_days)} THEN cast(array() AS array<date>) "
+        f"ELSE sequence(array_min({dates}), array_max({dates})) END"
     )

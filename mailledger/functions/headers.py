@@ -1,27 +1,22 @@
-"""Header lookup and sender address extraction, as column expressions."""
+"""Header lookup and sender address extraction, as SQL expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# Unicode white space at either end of a string (Spark's trim only removes spaces).
+EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
-def header_value(headers: Column, name: str) -> Column:
+def header_value_sql(name: str, headers: str = "payload.headers") -> str:
     """Value of the first header named exactly ``name`` (case-sensitive), else NULL.
 
-    Headers are an ordered array of ``struct<name, value>``; names may repeat,
-    so this is a positional lookup rather than a map access.  Both steps are
-    plain array expressions and stay inside whole-stage code generation.
+    Headers are an ordered array of ``struct<name, value>`` whose names may
+    repeat, so this is a positional lookup rather than a map access.
     """
-    position = F.array_position(headers.getField("name"), F.lit(name))
-    return F.get(headers.getField("value"), position - 1)
-
-
-# Unicode white space at either end of a string (Spark's trim only removes spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+    assert "'" not in name
+    return f"get({headers}.value, array_position({headers}.name, '{name}') - 1)"
 
 
-def sender_address(from_value: Column) -> Column:
+def sender_address_sql(from_value: str) -> str:
     """Sender address from a raw ``From`` value.
 
     The text after the last ``<`` (the whole value when there is none), with
@@ -29,6 +24,5 @@ def sender_address(from_value: Column) -> Column:
     ends.  The order matters: ``'Ops <a@x> '`` keeps its ``>``.  Case is kept
     and encoded words are not decoded.  A missing header gives ``''``.
     """
-    tail = F.substring_index(from_value, "<", -1)
-    unbracketed = F.btrim(tail, F.lit(">"))
-    return F.coalesce(F.regexp_replace(unbracketed, _EDGE_SPACE, ""), F.lit(""))
+    tail = f"substring_index({from_value}, '<', -1)"
+    return f"coalesce(regexp_replace(btrim({tail}, '>'), r'{EDGE_SPACE}', ''), '')"

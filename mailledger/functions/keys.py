@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from mailledger import config
 
-# Characters that must not appear raw in a key segment: '%', '/', backslash,
-# and the C0 controls plus DEL.  '%' is escaped first so escapes stay unambiguous.
-_ESCAPED_CHARS = ["%", "/", "\\"] + [chr(c) for c in range(0x20)] + [chr(0x7F)]
-_NEEDS_ESCAPE = r"[%/\\\x00-\x1f\x7f]"
+# Characters escaped in a key segment, '%' first so escapes stay unambiguous:
+# '%', '/', backslash, the C0 controls U+0000-U+001F and DEL.
+ESCAPED_CHARS = ["%", "/", "\\"] + [chr(c) for c in range(0x20)] + [chr(0x7F)]
 
 
-def _percent(ch: str) -> str:
-    return "%{:02X}".format(ord(ch))
+def _sql_char(ch: str) -> str:
+    return f"char({ord(ch)})"
 
 
-def escape_segment(segment: Column) -> Column:
+def escape_segment_sql(segment: str) -> str:
     """Percent-escape one key segment (season, company or file name).
 
     ``%``, ``/``, backslash and control characters become ``%XX``
@@ -25,42 +21,31 @@ def escape_segment(segment: Column) -> Column:
     ``%2E%2E``.  Everything else, case and spaces included, is kept.
     """
     escaped = segment
-    for ch in _ESCAPED_CHARS:
-        escaped = F.replace(escaped, F.lit(ch), F.lit(_percent(ch)))
+    for ch in ESCAPED_CHARS:
+        escaped = f"replace({escaped}, {_sql_char(ch)}, '%{ord(ch):02X}')"
+    needs = r"r'[%/\\\x00-\x1f\x7f]'"
     return (
-        F.when(segment == ".", F.lit("%2E"))
-        .when(segment == "..", F.lit("%2E%2E"))
-        .when(segment.rlike(_NEEDS_ESCAPE), escaped)
-        .otherwise(segment)
+        f"CASE WHEN {segment} = '.' THEN '%2E' WHEN {segment} = '..' THEN '%2E%2E' "
+        f"WHEN {segment} RLIKE {needs} THEN {escaped} ELSE {segment} END"
     )
 
 
-def object_key(season: Column, company: Column, name: Column) -> Column:
+def object_key_sql(season: str, company: str, name: str) -> str:
     """``regionNorteCentro/{season}/DescargaCorreos/{company}/{name}``, segments escaped."""
-    return F.concat_ws(
-        "/",
-        F.lit(config.ROOT_PREFIX),
-        escape_segment(season),
-        F.lit(config.FOLDER),
-        escape_segment(company),
-        escape_segment(name),
+    return (
+        f"concat_ws('/', '{config.ROOT_PREFIX}', {escape_segment_sql(season)}, '{config.FOLDER}', "
+        f"{escape_segment_sql(company)}, {escape_segment_sql(name)})"
     )
 
 
-def csv_field(value: Column) -> Column:
+def csv_field_sql(value: str) -> str:
     """A CSV field: quoted (inner quotes doubled) when it holds , " CR or LF; NULL is empty."""
-    text = value.cast("string")
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text), F.lit(""))
+    text = f"cast({value} AS STRING)"
+    quoted = f"concat('\"', replace({text}, '\"', '\"\"'), '\"')"
+    return f"coalesce(CASE WHEN {text} RLIKE r'[,\"\\r\\n]' THEN {quoted} ELSE {text} END, '')"
 
 
-def ledger_line(sent_date: Column, report_date: Column, sent_time: Column, company: Column, status: Column) -> Column:
+def ledger_line_sql(sent_date: str, report_date: str, sent_time: str, company: str, status: str) -> str:
     """One ledger line, ``sent_date,report_date,sent_time,company,status`` plus LF."""
-    fields = [
-        csv_field(sent_date.cast("string")),
-        csv_field(report_date.cast("string")),
-        csv_field(sent_time),
-        csv_field(company),
-        csv_field(status),
-    ]
-    return F.concat(F.concat_ws(",", *fields), F.lit("\n"))
+    fields = ", ".join(csv_field_sql(f) for f in (sent_date, report_date, sent_time, company, status))
+    return f"concat(concat_ws(',', {fields}), char(10))"

@@ -1,110 +1,78 @@
-"""MIME tree access: body text and top-level attachment parts.
+"""MIME tree access: body text and top-level attachment parts, as SQL expressions.
 
 Spark schemas cannot recurse, so the exported payload has a fixed depth:
 the root node and three levels of ``parts`` below it.  The body search
-visits nodes breadth-first (root, level 1, level 2, level 3), which is
-expressed with ``transform``/``flatten``/``concat`` on the arrays.
+visits nodes breadth-first (root, level 1, level 2, level 3), expressed with
+``transform``/``flatten``/``concat`` over the arrays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-from mailledger.functions.encoding import decode_base64url, utf8_text
+_NODE_TYPE = "array<struct<mime:string,filename:string,data:string>>"
+_EMPTY = f"cast(array() AS {_NODE_TYPE})"
 
-_NODE = T.StructType(
-    [
-        T.StructField("mime", T.StringType()),
-        T.StructField("filename", T.StringType()),
-        T.StructField("data", T.StringType()),
-    ]
-)
-_NODES = T.ArrayType(_NODE)
 
+def _node(n: str) -> str:
+    return f"named_struct('mime', {n}.mimeType, 'filename', {n}.filename, 'data', {n}.body.data)"
 
-def _no_nodes() -> Column:
-    return F.array().cast(_NODES)
 
-
-def _node(n: Column) -> Column:
-    return F.struct(
-        n.getField("mimeType").alias("mime"),
-        n.getField("filename").alias("filename"),
-        n.getField("body").getField("data").alias("data"),
-    )
-
-
-def _nodes(parts: Column) -> Column:
-    return F.coalesce(F.transform(parts, _node), _no_nodes())
+def _nodes(parts: str, var: str) -> str:
+    return f"coalesce(transform({parts}, {var} -> {_node(var)}), {_EMPTY})"
 
 
-def _below(parts: Column, inner) -> Column:
-    return F.coalesce(F.flatten(F.transform(parts, lambda p: inner(p.getField("parts")))), _no_nodes())
+def _below(parts: str, var: str, inner: str) -> str:
+    return f"coalesce(flatten(transform({parts}, {var} -> {inner})), {_EMPTY})"
 
 
-def nodes_breadth_first(payload: Column) -> Column:
-    """Array of (mime, filename, data) for every node, level by level, in order."""
-    parts = payload.getField("parts")
-    level0 = F.array(_node(payload))
-    level1 = _nodes(parts)
-    level2 = _below(parts, _nodes)
-    level3 = _below(parts, lambda p: _below(p, _nodes))
-    return F.concat(level0, level1, level2, level3)
+def nodes_sql(payload: str = "payload") -> str:
+    """Array of (mime, filename, data) of every node, level by level, in order."""
+    level0 = f"array({_node(payload)})"
+    level1 = _nodes(f"{payload}.parts", "a")
+    level2 = _below(f"{payload}.parts", "a", _nodes("a.parts", "b"))
+    level3 = _below(f"{payload}.parts", "a", _below("a.parts", "b", _nodes("b.parts", "c")))
+    return f"concat({level0}, {level1}, {level2}, {level3})"
 
 
-def _first_unnamed(nodes: Column, mime: str) -> Column:
-    matching = F.filter(
-        nodes,
-        lambda n: (n["mime"] == mime) & (n["filename"].isNull() | (n["filename"] == "")),
-    )
-    return F.get(matching, 0)
+def decode_sql(data: str) -> str:
+    """Base64url text (padding optional) to UTF-8 text with U+FFFD replacements."""
+    return f"make_valid_utf8(cast(unbase64(translate({data}, '-_', '+/')) AS STRING))"
 
 
-def _decoded(node: Column) -> Column:
-    return F.coalesce(utf8_text(decode_base64url(node["data"])), F.lit(""))
+def _first_unnamed(nodes: str, mime: str) -> str:
+    return f"get(filter({nodes}, n -> n.mime = '{mime}' AND coalesce(n.filename, '') = ''), 0)"
 
 
-def body_text(payload: Column) -> Column:
-    """Decoded text body of a message, or NULL.
+def with_body(df: DataFrame, payload: str = "payload", out: str = "body") -> DataFrame:
+    """Add the decoded text body of each message.
 
     The first unnamed ``text/plain`` node in breadth-first order; failing
     that, the first unnamed ``text/html`` node with every tag (``<`` up to
     the next ``>``) replaced by one space.  Bytes are read as UTF-8 with
-    replacement characters; NULL data gives ``''``.
+    replacement characters; NULL data gives ``''``; no such node gives NULL.
     """
-    nodes = nodes_breadth_first(payload)
-    plain = _first_unnamed(nodes, "text/plain")
-    html = _first_unnamed(nodes, "text/html")
-    return F.when(plain.isNotNull(), _decoded(plain)).when(
-        html.isNotNull(), F.regexp_replace(_decoded(html), r"<[^>]*>", " ")
+    staged = df.selectExpr("*", f"{nodes_sql(payload)} AS _nodes").selectExpr(
+        "*", f"{_first_unnamed('_nodes', 'text/plain')} AS _plain", f"{_first_unnamed('_nodes', 'text/html')} AS _html"
+    )
+    body = (
+        f"CASE WHEN _plain IS NOT NULL THEN coalesce({decode_sql('_plain.data')}, '') "
+        f"WHEN _html IS NOT NULL THEN regexp_replace(coalesce({decode_sql('_html.data')}, ''), '<[^>]*>', ' ') END"
     )
+    return staged.selectExpr("*", f"{body} AS {out}").drop("_nodes", "_plain", "_html")
 
 
-def attachment_parts(payload: Column) -> Column:
+def attachment_parts_sql(payload: str = "payload") -> str:
     """Top-level parts that carry a named attachment.
 
     Array of ``struct<part_index int, filename string, attachment_id string>``
     for each element of ``payload.parts`` with a non-empty filename and a
     non-empty ``body.attachmentId``; nested parts are not attachments.
     """
-    indexed = F.transform(
-        payload.getField("parts"),
-        lambda p, i: F.struct(
-            i.cast("int").alias("part_index"),
-            p.getField("filename").alias("filename"),
-            p.getField("body").getField("attachmentId").alias("attachment_id"),
-        ),
-    )
-    named = F.filter(
-        indexed,
-        lambda a: (F.coalesce(a["filename"], F.lit("")) != "")
-        & (F.coalesce(a["attachment_id"], F.lit("")) != ""),
-    )
-    return F.coalesce(
-        named,
-        F.array().cast(
-            "array<struct<part_index:int,filename:string,attachment_id:string>>"
-        ),
+    indexed = (
+        f"transform({payload}.parts, (p, i) -> named_struct('part_index', i, 'filename', p.filename, "
+        f"'attachment_id', p.body.attachmentId))"
     )
+    named = f"filter({indexed}, x -> coalesce(x.filename, '') != '' AND coalesce(x.attachment_id, '') != '')"
+    empty = "cast(array() AS array<struct<part_index:int,filename:string,attachment_id:string>>)"
+    return f"coalesce({named}, {empty})"

@@ -1,14 +1,14 @@
 """Parsing of RFC 5322 / ISO 8601 ``Date`` headers into local send date and time.
 
-Everything is built from regular expressions and ``try_*`` constructors so
-that unparseable or impossible values become NULL instead of failing a job,
-and so that no Python runs per row.
+The parse is a short chain of SQL projections (clean the text, pull out the
+fields, build the instant, convert it), applied with
+:func:`with_send_time`.  Unparseable or impossible values become NULL
+instead of failing a job, and no Python runs per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from mailledger import config
 
@@ -30,95 +30,93 @@ ZONE_OFFSETS = {
     "PDT": -420,
 }
 
-# 'd MMM yyyy H:mm[:ss] [ZONE]' after weekday and comments are removed.
-_RFC = (
+# 'd MMM yyyy H:mm[:ss] [ZONE]' once the weekday and comments are removed.
+RFC_PATTERN = (
     r"^([0-9]{1,2}) ([A-Za-z]{3}) ([0-9]{4}|[0-9]{2}) ([0-9]{1,2}):([0-9]{2})"
     r"(?::([0-9]{2}))?(?: ([+-][0-9]{4}|[A-Za-z]+))?$"
 )
 # 'yyyy-MM-ddTHH:mm:ss+hh:mm'
-_ISO = (
+ISO_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
     r"([+-])([0-9]{2}):([0-9]{2})$"
 )
 
 
-def clean_date_header(value: Column) -> Column:
-    """Drop a leading weekday and its comma and any (comments); collapse and trim spaces."""
-    no_weekday = F.regexp_replace(value, r"^\s*[A-Za-z]{3},", "")
-    no_comment = F.regexp_replace(no_weekday, r"\([^)]*\)", "")
-    collapsed = F.regexp_replace(no_comment, r"(?U)\s+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
-
-
-def _int(text: Column) -> Column:
-    return F.when(text != "", text.cast("int"))
+def _lit(text: str) -> str:
+    """A raw SQL string literal."""
+    assert "'" not in text
+    return f"r'{text}'"
 
 
-def _zone_minutes(zone: Column) -> Column:
-    numeric = zone.rlike(r"^[+-][0-9]{4}$")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.substring(zone, 2, 2).cast("int")
-    minutes = F.substring(zone, 4, 2).cast("int")
-    named = F.create_map(*[x for k, v in ZONE_OFFSETS.items() for x in (F.lit(k), F.lit(v))])
+def clean_sql(col: str) -> str:
+    """Drop a leading weekday and its comma and any (comments); collapse and trim spaces."""
+    no_weekday = f"regexp_replace({col}, {_lit(r'^\s*[A-Za-z]{3},')}, '')"
+    no_comment = f"regexp_replace({no_weekday}, {_lit(r'\([^)]*\)')}, '')"
+    collapsed = f"regexp_replace({no_comment}, {_lit(r'(?U)\s+')}, ' ')"
+    return f"regexp_replace({collapsed}, {_lit('^ | $')}, '')"
+
+
+def _zone_sql(zone: str) -> str:
+    named = " ".join(f"WHEN '{k}' THEN {v}" for k, v in ZONE_OFFSETS.items())
+    numeric = (
+        f"CASE WHEN try_cast(substring({zone}, 4, 2) AS INT) < 60 THEN "
+        f"(CASE WHEN substring({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(try_cast(substring({zone}, 2, 2) AS INT) * 60 + try_cast(substring({zone}, 4, 2) AS INT)) END"
+    )
     return (
-        F.when(zone.isNull() | (zone == ""), F.lit(0))
-        .when(numeric & (minutes < 60), sign * (hours * 60 + minutes))
-        .when(~numeric, F.element_at(named, zone))
+        f"CASE WHEN {zone} = '' THEN 0 "
+        f"WHEN {zone} RLIKE {_lit('^[+-][0-9]{4}$')} THEN {numeric} "
+        f"ELSE CASE {zone} {named} END END"
     )
 
 
-def parse_date_header_utc(value: Column) -> Column:
-    """UTC instant of a ``Date`` header as ``timestamp_ntz``, or NULL.
+def with_send_time(df: DataFrame, date_col: str = "date_value", zone: str = config.LOCAL_ZONE,
+                   date_out: str = "sent_date", time_out: str = "sent_time") -> DataFrame:
+    """Add the local send date and ``HH:mm:ss`` time of a raw ``Date`` header column.
 
     Accepts ``d MMM yyyy H:mm[:ss] [ZONE]`` (two-digit years mean 20yy) and
-    ``yyyy-MM-ddTHH:mm:ss+hh:mm``.  ZONE is ``+hhmm``/``-hhmm`` or a named
-    zone of :data:`ZONE_OFFSETS`; no zone means UTC.
+    ``yyyy-MM-ddTHH:mm:ss+hh:mm``; ZONE is ``+hhmm``/``-hhmm`` or one of
+    :data:`ZONE_OFFSETS`, and no zone means UTC.  The instant is converted
+    to ``zone`` with its historical rules.  Anything else gives NULLs.
     """
-    s = clean_date_header(value)
+    rfc, iso = _lit(RFC_PATTERN), _lit(ISO_PATTERN)
+    months = ", ".join(f"'{m}'" for m in MONTHS)
 
-    def rfc(i: int) -> Column:
-        return F.regexp_extract(s, _RFC, i)
-
-    def iso(i: int) -> Column:
-        return F.regexp_extract(s, _ISO, i)
-
-    is_rfc = s.rlike(_RFC)
-    year_text = rfc(3)
-    rfc_year = F.when(F.length(year_text) == 2, 2000 + year_text.cast("int")).otherwise(
-        year_text.cast("int")
-    )
-    month_names = F.array(*[F.lit(m) for m in MONTHS])
-    rfc_month = F.array_position(month_names, F.lower(rfc(2))).cast("int")
-    rfc_second = F.coalesce(_int(rfc(6)), F.lit(0))
-    rfc_zone = _zone_minutes(rfc(7))
-
-    is_iso = s.rlike(_ISO)
-    iso_sign = F.when(iso(7) == "-", F.lit(-1)).otherwise(F.lit(1))
-    iso_zone = F.when(
-        iso(9).cast("int") < 60, iso_sign * (iso(8).cast("int") * 60 + iso(9).cast("int"))
-    )
+    def r(i: int) -> str:
+        return f"regexp_extract(_dt, {rfc}, {i})"
 
-    year = F.when(is_rfc, rfc_year).when(is_iso, iso(1).cast("int"))
-    month = F.when(is_rfc, rfc_month).when(is_iso, iso(2).cast("int"))
-    day = F.when(is_rfc, rfc(1).cast("int")).when(is_iso, iso(3).cast("int"))
-    hour = F.when(is_rfc, rfc(4).cast("int")).when(is_iso, iso(4).cast("int"))
-    minute = F.when(is_rfc, rfc(5).cast("int")).when(is_iso, iso(5).cast("int"))
-    second = F.when(is_rfc, rfc_second).when(is_iso, iso(6).cast("int"))
-    offset = F.when(is_rfc, rfc_zone).when(is_iso, iso_zone)
+    def s(i: int) -> str:
+        return f"regexp_extract(_dt, {iso}, {i})"
 
-    valid = (month >= 1) & (second < 60) & offset.isNotNull()
-    wall = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(valid, F.timestamp_add("MINUTE", -offset, wall))
+    def n(x: str) -> str:
+        return f"try_cast({x} AS INT)"
 
+    def pick(rfc_expr: str, iso_expr: str) -> str:
+        return f"CASE WHEN _rfc THEN {rfc_expr} WHEN _iso THEN {iso_expr} END"
 
-def local_time(utc_ntz: Column, zone: str = config.LOCAL_ZONE) -> Column:
-    """Wall-clock time in ``zone`` (historical rules) of a UTC ``timestamp_ntz``."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_ntz)
-
-
-def send_date(local: Column) -> Column:
-    return F.to_date(local)
-
-
-def send_clock(local: Column) -> Column:
-    return F.date_format(local, "HH:mm:ss")
+    year = pick(f"CASE WHEN length({r(3)}) = 2 THEN 2000 + {n(r(3))} ELSE {n(r(3))} END", f"{n(s(1))}")
+    iso_off = (
+        f"CASE WHEN {n(s(9))} < 60 THEN (CASE WHEN {s(7)} = '-' THEN -1 ELSE 1 END) * "
+        f"({n(s(8))} * 60 + {n(s(9))}) END"
+    )
+    fields = [
+        f"{year} AS _y",
+        pick(f"array_position(array({months}), lower({r(2)}))", f"{n(s(2))}") + " AS _mo",
+        pick(f"{n(r(1))}", f"{n(s(3))}") + " AS _d",
+        pick(f"{n(r(4))}", f"{n(s(4))}") + " AS _h",
+        pick(f"{n(r(5))}", f"{n(s(5))}") + " AS _mi",
+        pick(f"coalesce({n(r(6))}, 0)", f"{n(s(6))}") + " AS _s",
+        pick(_zone_sql(r(7)), iso_off) + " AS _off",
+    ]
+    utc = (
+        "CASE WHEN _mo >= 1 AND _s < 60 AND _off IS NOT NULL THEN "
+        "timestampadd(MINUTE, -_off, try_make_timestamp_ntz(_y, _mo, _d, _h, _mi, _s)) END"
+    )
+    return (
+        df.selectExpr("*", f"{clean_sql(date_col)} AS _dt")
+        .selectExpr("*", f"_dt RLIKE {rfc} AS _rfc", f"_dt RLIKE {iso} AS _iso")
+        .selectExpr("*", *fields)
+        .selectExpr("*", f"convert_timezone('UTC', '{zone}', {utc}) AS _local")
+        .selectExpr("*", f"to_date(_local) AS {date_out}", f"date_format(_local, 'HH:mm:ss') AS {time_out}")
+        .drop("_dt", "_rfc", "_iso", "_y", "_mo", "_d", "_h", "_mi", "_s", "_off", "_local")
+    )

@@ -43,10 +43,10 @@ def is_notice() -> Column:
 
 def days_of_message(max_days: int = config.MAX_SPAN_DAYS) -> Column:
     """Days a selected message contributes to the ledger, as an array."""
-    return (
-        F.when(~is_notice(), F.array(F.col("sent_date")))
-        .when(~has_body(), F.array().cast("array<date>"))
-        .otherwise(D.covered_days(F.col("dates"), F.col("sent_date"), max_days))
+    return F.expr(
+        f"CASE WHEN status != '{config.STATUS_NO_REPORT}' THEN array(sent_date) "
+        "WHEN body IS NULL OR body = '' THEN cast(array() AS array<date>) "
+        f"ELSE {D.covered_days_sql('dates', 'sent_date', max_days)} END"
     )
 
 
@@ -82,10 +82,7 @@ def ledger_texts(matched: DataFrame, season: DataFrame) -> DataFrame:
     already ascending), each ending in LF, encoded as UTF-8.
     """
     with_rows = matched.filter(F.size("days") > 0)
-    lines = F.transform(
-        F.col("days"),
-        lambda d: K.ledger_line(F.col("sent_date"), d, F.col("sent_time"), F.col("company"), F.col("status")),
-    )
+    lines = F.expr(f"transform(days, d -> {K.ledger_line_sql('sent_date', 'd', 'sent_time', 'company', 'status')})")
     texts = with_rows.select(
         "message_id",
         "received_at",

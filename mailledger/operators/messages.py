@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailledger import config
@@ -36,8 +36,13 @@ def word_pattern(term: str) -> str:
     return r"(?iu)(?<![\p{L}\p{N}_])" + java_quote(term) + r"(?![\p{L}\p{N}_])"
 
 
-def has_word(text: Column, term: str) -> Column:
-    return F.coalesce(text.rlike(word_pattern(term)), F.lit(False))
+def _sql_string(text: str) -> str:
+    """A SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def has_word_sql(text: str, term: str) -> str:
+    return f"coalesce({text} RLIKE {_sql_string(word_pattern(term))}, false)"
 
 
 def first_rows(messages: DataFrame) -> DataFrame:
@@ -50,55 +55,55 @@ def first_rows(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
-def selection_flag(
-    labels: Column,
-    subject: Column,
-    body: Column,
+def selection_sql(
+    labels: str = "labels",
+    subject: str = "subject",
+    body: str = "body",
     subject_terms: Sequence[str] = config.SUBJECT_TERMS,
     subject_or_body_terms: Sequence[str] = config.SUBJECT_OR_BODY_TERMS,
     required_labels: Sequence[str] = config.REQUIRED_LABELS,
-) -> Column:
+) -> str:
     """The job's mailbox search: unread inbox mail whose subject (and body) carry the keyword."""
-    cond = F.lit(True)
-    for label in required_labels:
-        cond = cond & F.coalesce(F.array_contains(labels, label), F.lit(False))
-    for term in subject_terms:
-        cond = cond & has_word(subject, term)
-    for term in subject_or_body_terms:
-        cond = cond & (has_word(subject, term) | has_word(body, term))
-    return cond & subject.isNotNull()
+    conds = [f"{subject} IS NOT NULL"]
+    conds += [f"coalesce(array_contains({labels}, {_sql_string(x)}), false)" for x in required_labels]
+    conds += [has_word_sql(subject, t) for t in subject_terms]
+    conds += [f"({has_word_sql(subject, t)} OR {has_word_sql(body, t)})" for t in subject_or_body_terms]
+    return " AND ".join(conds)
 
 
-def status_of(subject: Column, marker: str = config.NO_REPORT_MARKER) -> Column:
+def status_sql(subject: str = "subject", marker: str = config.NO_REPORT_MARKER) -> str:
     """``sin_reporte`` when the subject contains ``marker`` exactly (case and spacing matter)."""
-    return F.when(F.coalesce(subject.contains(marker), F.lit(False)), F.lit(config.STATUS_NO_REPORT)).otherwise(
-        F.lit(config.STATUS_REPORT)
+    return (
+        f"CASE WHEN coalesce(contains({subject}, {_sql_string(marker)}), false) "
+        f"THEN '{config.STATUS_NO_REPORT}' ELSE '{config.STATUS_REPORT}' END"
     )
 
 
 def with_message_columns(messages: DataFrame, zone: str = config.LOCAL_ZONE, **selection) -> DataFrame:
-    """Add the derived per-message columns to every exported row."""
-    headers = F.col("payload.headers")
-    df = messages.select(
+    """Add the derived per-message columns to every exported row.
+
+    A few chained projections; each intermediate (the MIME node list, the
+    cleaned date text) is computed once per row.
+    """
+    df = messages.selectExpr(
         "message_id",
         "received_at",
         "exported_at",
         "labels",
-        H.header_value(headers, "From").alias("from_value"),
-        H.header_value(headers, "Subject").alias("subject"),
-        H.header_value(headers, "Date").alias("date_value"),
-        M.body_text(F.col("payload")).alias("body"),
-        M.attachment_parts(F.col("payload")).alias("parts"),
+        f"{H.header_value_sql('From')} AS from_value",
+        f"{H.header_value_sql('Subject')} AS subject",
+        f"{H.header_value_sql('Date')} AS date_value",
+        f"{M.attachment_parts_sql()} AS parts",
+        "payload",
     )
-    local = S.local_time(S.parse_date_header_utc(F.col("date_value")), zone)
-    return df.select(
+    df = M.with_body(df).drop("payload")
+    df = S.with_send_time(df, "date_value", zone)
+    return df.selectExpr(
         "*",
-        H.sender_address(F.col("from_value")).alias("sender"),
-        S.send_date(local).alias("sent_date"),
-        S.send_clock(local).alias("sent_time"),
-        D.body_dates(F.col("body")).alias("dates"),
-        selection_flag(F.col("labels"), F.col("subject"), F.col("body"), **selection).alias("selected"),
-        status_of(F.col("subject")).alias("status"),
+        f"{H.sender_address_sql('from_value')} AS sender",
+        f"{D.body_dates_sql('body')} AS dates",
+        f"{selection_sql(**selection)} AS selected",
+        f"{status_sql()} AS status",
     )
 
 

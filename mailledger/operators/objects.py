@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailledger import config
-from mailledger.functions.keys import object_key
+from mailledger.functions.keys import object_key_sql
 
 
 
@@ -36,7 +36,7 @@ def object_writes(texts: DataFrame, files: DataFrame) -> DataFrame:
         "content",
     )
     writes = ledger.unionByName(attached)
-    return writes.withColumn("object_key", object_key(F.col("season"), F.col("company"), F.col("name")))
+    return writes.withColumn("object_key", F.expr(object_key_sql("season", "company", "name")))
 
 
 def latest_objects(writes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailledger import config
-from mailledger.functions.dates import span_too_long
+from mailledger.functions.dates import span_too_long_sql
 from mailledger.operators.ledger import has_body, is_notice
 
 REJECT_COLUMNS = ["message_id", "part_index", "reason"]
@@ -27,7 +27,7 @@ def reject_rows(unknown: DataFrame, matched: DataFrame, decoded: DataFrame,
     """
     notices = matched.filter(is_notice()).select("message_id", "body", "dates").dropDuplicates(["message_id"])
     empty = notices.filter(~has_body())
-    too_long = notices.filter(has_body() & span_too_long(F.col("dates"), max_days))
+    too_long = notices.filter(has_body() & F.expr(span_too_long_sql("dates", max_days)))
     bad = decoded.filter(~F.col("ok")).select(
         "message_id", "part_index", F.lit(config.REJECT_BAD_ATTACHMENT).alias("reason")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailledger import config
+from mailledger.operators.common import attach
 
 
 def current_season(seasons: DataFrame, zone: str = config.SEASON_ZONE) -> DataFrame:
@@ -29,7 +30,7 @@ def current_season(seasons: DataFrame, zone: str = config.SEASON_ZONE) -> DataFr
 
 def tag_with_season(rows: DataFrame, season: DataFrame) -> DataFrame:
     """Attach the run's season to every row (a one-row broadcast, not a lookup by date)."""
-    return rows.crossJoin(F.broadcast(season.select("season")))
+    return attach(rows, season.select("season"))
 
 
 def season_windows(seasons: DataFrame, zone: str = config.SEASON_ZONE) -> DataFrame:

@@ -52,7 +52,7 @@ def body_dates(spark: SparkSession, base: str) -> DataFrame:
 def covered_day_expansion(spark: SparkSession, base: str) -> DataFrame:
     """One row per message and day its body covers (the send date when it names none)."""
     facts = MailboxPlan(spark, base).facts
-    days = D.covered_days(F.col("dates"), F.col("sent_date"))
+    days = F.expr(D.covered_days_sql("dates", "sent_date"))
     return facts.select("message_id", F.explode(days).alias("report_date"))
 
 

@@ -7,9 +7,12 @@ pushes filters into it.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mailledger import config
+from mailledger.schemas import SCHEMAS
 
 
 def table_path(base: str, name: str) -> str:
@@ -17,7 +20,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+    """Scan one table; known tables are read with their declared schema."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(base, name))
 
 
 class MailTables:
@@ -30,30 +37,30 @@ class MailTables:
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
-    @property
+    @cached_property
     def messages(self) -> DataFrame:
         return self._read(config.MESSAGES)
 
-    @property
+    @cached_property
     def attachments(self) -> DataFrame:
         return self._read(config.ATTACHMENTS)
 
-    @property
+    @cached_property
     def directory(self) -> DataFrame:
         return self._read(config.DIRECTORY)
 
-    @property
+    @cached_property
     def seasons(self) -> DataFrame:
         return self._read(config.SEASONS)
 
-    @property
+    @cached_property
     def objects(self) -> DataFrame:
         return self._read(config.OBJECTS)
 
-    @property
+    @cached_property
     def delete_requests(self) -> DataFrame:
         return self._read(config.DELETE_REQUESTS)
 
-    @property
+    @cached_property
     def processed(self) -> DataFrame:
         return self._read(config.PROCESSED)
