@@ -35,18 +35,23 @@ from mailledger.sources.tables import MailTables
 class MailboxPlan:
     """Lazy DataFrames of one ingestion over the tables of ``base``.
 
-    ``messages`` may be given to run the plan over a subset of the mailbox
-    (a streaming micro-batch or the pending messages of a run).
+    ``messages`` may be given to run the plan over part of the mailbox (a
+    streaming micro-batch), ``facts`` to reuse already derived (e.g.
+    persisted) message facts, and ``done`` to leave out message ids that
+    earlier runs already processed.
     """
 
     def __init__(self, spark: SparkSession, base: str, messages: DataFrame | None = None,
-                 directory: DataFrame | None = None, max_days: int = config.MAX_SPAN_DAYS):
+                 directory: DataFrame | None = None, max_days: int = config.MAX_SPAN_DAYS,
+                 done: DataFrame | None = None, facts: DataFrame | None = None):
         use_job_settings(spark)
         self.spark = spark
         self.tables = MailTables(spark, base)
         self._messages = messages
         self._directory = directory
         self.max_days = max_days
+        self._done = done
+        self._facts = facts
 
     # Inputs -----------------------------------------------------------------
     @cached_property
@@ -55,11 +60,15 @@ class MailboxPlan:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return Msg.message_facts(self.messages)
+        return self._facts if self._facts is not None else Msg.message_facts(self.messages)
 
     @cached_property
     def selected(self) -> DataFrame:
-        return Msg.selected_messages(self.facts)
+        """Selected messages, minus those in ``done`` (ids committed by earlier runs) when given."""
+        selected = Msg.selected_messages(self.facts)
+        if self._done is not None:
+            selected = selected.join(self._done.select("message_id").distinct(), "message_id", "left_anti")
+        return selected
 
     @cached_property
     def pairs(self) -> DataFrame:
