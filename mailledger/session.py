@@ -57,3 +57,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under :func:`checkpoint_root` for one job's files."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Jobs that run Python on executors (``mapInPandas``) call this once per
+    application; the package folder is zipped on the driver and distributed
+    by Spark.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="mailledger-pkg-"), "mailledger"),
+        "zip",
+        root_dir=os.path.dirname(package_dir),
+        base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
