@@ -34,7 +34,7 @@ LEDGER_COLUMNS = [
 
 
 def has_body() -> Column:
-    return F.col("body").isNotNull() & (F.col("body") != "")
+    return F.col("has_body")
 
 
 def is_notice() -> Column:
@@ -45,14 +45,15 @@ def days_of_message(max_days: int = config.MAX_SPAN_DAYS) -> Column:
     """Days a selected message contributes to the ledger, as an array."""
     return F.expr(
         f"CASE WHEN status != '{config.STATUS_NO_REPORT}' THEN array(sent_date) "
-        "WHEN body IS NULL OR body = '' THEN cast(array() AS array<date>) "
+        "WHEN NOT has_body THEN cast(array() AS array<date>) "
         f"ELSE {D.covered_days_sql('dates', 'sent_date', max_days)} END"
     )
 
 
 def matched_messages(selected: DataFrame, pairs: DataFrame, max_days: int = config.MAX_SPAN_DAYS) -> DataFrame:
     """Selected messages joined to every company of their sender, with their ledger days."""
-    cols = ["message_id", "received_at", "sender", "sent_date", "sent_time", "status", "body", "dates", "parts"]
+    cols = ["message_id", "received_at", "sender", "sent_date", "sent_time", "status", "has_body", "body", "dates",
+            "parts"]
     present = [c for c in cols if c in selected.columns]
     return match_senders(selected.select(*present), pairs).withColumn("days", days_of_message(max_days))
 

@@ -102,6 +102,7 @@ def with_message_columns(messages: DataFrame, zone: str = config.LOCAL_ZONE, **s
         "*",
         f"{H.sender_address_sql('from_value')} AS sender",
         f"{D.body_dates_sql('body')} AS dates",
+        "coalesce(body != '', false) AS has_body",
         f"{selection_sql(**selection)} AS selected",
         f"{status_sql()} AS status",
     )
@@ -112,7 +113,8 @@ def message_facts(messages: DataFrame, zone: str = config.LOCAL_ZONE, **selectio
 
     Columns: message_id, received_at, exported_at, labels, from_value,
     subject, date_value, body, parts, sender, sent_date, sent_time, dates,
-    selected, status.
+    has_body, selected, status.  ``has_body`` lets ledger jobs drop the body
+    text before the de-duplicating shuffle.
     """
     return first_rows(with_message_columns(messages, zone, **selection))
 

@@ -12,28 +12,31 @@ from mailledger.operators.ledger import has_body, is_notice
 REJECT_COLUMNS = ["message_id", "part_index", "reason"]
 
 
-def _reason(df: DataFrame, reason: str) -> DataFrame:
-    return df.select("message_id", F.lit(None).cast("int").alias("part_index"), F.lit(reason).alias("reason"))
-
-
-def reject_rows(unknown: DataFrame, matched: DataFrame, decoded: DataFrame,
+def reject_rows(selected: DataFrame, pairs: DataFrame, decoded: DataFrame,
                 max_days: int = config.MAX_SPAN_DAYS) -> DataFrame:
     """One row per reason, never repeated per company.
 
-    ``unknown_sender`` for unmatched messages; ``empty_body`` and
-    ``range_too_long`` for matched notices without a body or with dates
-    spanning more than ``max_days``; ``bad_attachment`` for each missing or
-    malformed blob of a matched report, with its part index.
+    ``unknown_sender`` for messages whose sender is in no directory pair;
+    ``empty_body`` and ``range_too_long`` for matched notices without a
+    body or with dates spanning more than ``max_days``; ``bad_attachment``
+    for each missing or malformed blob of a matched report, with its part
+    index.  The message-level reasons come from one pass over the selected
+    messages, joined to the (broadcast) set of directory addresses.
     """
-    notices = matched.filter(is_notice()).select("message_id", "body", "dates").dropDuplicates(["message_id"])
-    empty = notices.filter(~has_body())
-    too_long = notices.filter(has_body() & F.expr(span_too_long_sql("dates", max_days)))
+    emails = pairs.select(F.col("email").alias("_email")).distinct().withColumn("_known", F.lit(True))
+    flagged = selected.select("message_id", "sender", "status", "has_body", "dates").join(
+        emails, F.col("sender") == F.col("_email"), "left"
+    )
+    known = F.coalesce(F.col("_known"), F.lit(False))
+    reason = (
+        F.when(~known, F.lit(config.REJECT_UNKNOWN_SENDER))
+        .when(is_notice() & ~has_body(), F.lit(config.REJECT_EMPTY_BODY))
+        .when(is_notice() & F.expr(span_too_long_sql("dates", max_days)), F.lit(config.REJECT_RANGE_TOO_LONG))
+    )
+    messages = flagged.select(
+        "message_id", F.lit(None).cast("int").alias("part_index"), reason.alias("reason")
+    ).filter(F.col("reason").isNotNull())
     bad = decoded.filter(~F.col("ok")).select(
         "message_id", "part_index", F.lit(config.REJECT_BAD_ATTACHMENT).alias("reason")
     )
-    return (
-        _reason(unknown, config.REJECT_UNKNOWN_SENDER)
-        .unionByName(_reason(empty, config.REJECT_EMPTY_BODY))
-        .unionByName(_reason(too_long, config.REJECT_RANGE_TOO_LONG))
-        .unionByName(bad)
-    )
+    return messages.unionByName(bad)

@@ -120,7 +120,7 @@ class MailboxPlan:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return R.reject_rows(self.unknown, self.matched, self.decoded, self.max_days)
+        return R.reject_rows(self.selected, self.pairs, self.decoded, self.max_days)
 
     def labels_after_run(self) -> DataFrame:
         """Every message's first-row labels, with UNREAD removed from selected messages."""
