@@ -82,11 +82,18 @@ def with_send_time(df: DataFrame, date_col: str = "date_value", zone: str = conf
     rfc, iso = _lit(RFC_PATTERN), _lit(ISO_PATTERN)
     months = ", ".join(f"'{m}'" for m in MONTHS)
 
+    # Once a value matches a pattern its fields sit at fixed places: RFC
+    # values are 'd MMM yyyy H:mm[:ss] [ZONE]' (space separated, the time
+    # colon separated) and ISO values have a fixed width.  So the fields are
+    # split or cut out instead of re-running the pattern once per field.
     def r(i: int) -> str:
-        return f"regexp_extract(_dt, {rfc}, {i})"
+        return f"coalesce(get(_tok, {i}), '')"
 
-    def s(i: int) -> str:
-        return f"regexp_extract(_dt, {iso}, {i})"
+    def t(i: int) -> str:
+        return f"coalesce(get(_hms, {i}), '')"
+
+    def s(start: int, length: int) -> str:
+        return f"substring(_dt, {start}, {length})"
 
     def n(x: str) -> str:
         return f"try_cast({x} AS INT)"
@@ -94,19 +101,19 @@ def with_send_time(df: DataFrame, date_col: str = "date_value", zone: str = conf
     def pick(rfc_expr: str, iso_expr: str) -> str:
         return f"CASE WHEN _rfc THEN {rfc_expr} WHEN _iso THEN {iso_expr} END"
 
-    year = pick(f"CASE WHEN length({r(3)}) = 2 THEN 2000 + {n(r(3))} ELSE {n(r(3))} END", f"{n(s(1))}")
+    year = pick(f"CASE WHEN length({r(2)}) = 2 THEN 2000 + {n(r(2))} ELSE {n(r(2))} END", n(s(1, 4)))
     iso_off = (
-        f"CASE WHEN {n(s(9))} < 60 THEN (CASE WHEN {s(7)} = '-' THEN -1 ELSE 1 END) * "
-        f"({n(s(8))} * 60 + {n(s(9))}) END"
+        f"CASE WHEN {n(s(24, 2))} < 60 THEN (CASE WHEN {s(20, 1)} = '-' THEN -1 ELSE 1 END) * "
+        f"({n(s(21, 2))} * 60 + {n(s(24, 2))}) END"
     )
     fields = [
         f"{year} AS _y",
-        pick(f"array_position(array({months}), lower({r(2)}))", f"{n(s(2))}") + " AS _mo",
-        pick(f"{n(r(1))}", f"{n(s(3))}") + " AS _d",
-        pick(f"{n(r(4))}", f"{n(s(4))}") + " AS _h",
-        pick(f"{n(r(5))}", f"{n(s(5))}") + " AS _mi",
-        pick(f"coalesce({n(r(6))}, 0)", f"{n(s(6))}") + " AS _s",
-        pick(_zone_sql(r(7)), iso_off) + " AS _off",
+        pick(f"array_position(array({months}), lower({r(1)}))", n(s(6, 2))) + " AS _mo",
+        pick(n(r(0)), n(s(9, 2))) + " AS _d",
+        pick(n(t(0)), n(s(12, 2))) + " AS _h",
+        pick(n(t(1)), n(s(15, 2))) + " AS _mi",
+        pick(f"coalesce({n(t(2))}, 0)", n(s(18, 2))) + " AS _s",
+        pick(_zone_sql(r(4)), iso_off) + " AS _off",
     ]
     utc = (
         "CASE WHEN _mo >= 1 AND _s < 60 AND _off IS NOT NULL THEN "
@@ -115,8 +122,10 @@ def with_send_time(df: DataFrame, date_col: str = "date_value", zone: str = conf
     return (
         df.selectExpr("*", f"{clean_sql(date_col)} AS _dt")
         .selectExpr("*", f"_dt RLIKE {rfc} AS _rfc", f"_dt RLIKE {iso} AS _iso")
+        .selectExpr("*", "split(_dt, ' ') AS _tok")
+        .selectExpr("*", "split(get(_tok, 3), ':') AS _hms")
         .selectExpr("*", *fields)
         .selectExpr("*", f"convert_timezone('UTC', '{zone}', {utc}) AS _local")
         .selectExpr("*", f"to_date(_local) AS {date_out}", f"date_format(_local, 'HH:mm:ss') AS {time_out}")
-        .drop("_dt", "_rfc", "_iso", "_y", "_mo", "_d", "_h", "_mi", "_s", "_off", "_local")
+        .drop("_dt", "_rfc", "_iso", "_tok", "_hms", "_y", "_mo", "_d", "_h", "_mi", "_s", "_off", "_local")
     )

@@ -10,7 +10,16 @@
                         \\_______________________/
                              object writes -> latest per key
 
-Every attribute is a lazy DataFrame; nothing runs until a job acts on one.
+Every attribute is a lazy DataFrame; nothing runs until a job acts on one,
+except the staged selection: by default the selected messages' derived
+columns (no payload, no body text) are written once as a Parquet table
+under the session's checkpoint folder and read back.  A job reads the
+selection in several branches (ledger rows, ledger texts, attachment
+parts, rejects, unknown senders), and without the staged table each branch
+would scan and parse the MIME payload again, because the branches prune
+different columns and Spark cannot reuse one shuffle for all of them.  The
+staged table also cuts the lineage, so a lost executor re-reads it instead
+of re-parsing the mailbox.
 """
 
 from __future__ import annotations
@@ -28,7 +37,7 @@ from mailledger.operators import messages as Msg
 from mailledger.operators import objects as O
 from mailledger.operators import rejects as R
 from mailledger.operators import seasons as S
-from mailledger.session import use_job_settings
+from mailledger.session import staged_table, use_job_settings
 from mailledger.sources.tables import MailTables
 
 
@@ -38,12 +47,15 @@ class MailboxPlan:
     ``messages`` may be given to run the plan over part of the mailbox (a
     streaming micro-batch), ``facts`` to reuse already derived (e.g.
     persisted) message facts, and ``done`` to leave out message ids that
-    earlier runs already processed.
+    earlier runs already processed.  ``stage`` writes the selected messages
+    once as a table (see the module notes); it is skipped when ``facts``
+    are given, and jobs that need the body text of selected messages pass
+    ``stage=False``.
     """
 
     def __init__(self, spark: SparkSession, base: str, messages: DataFrame | None = None,
                  directory: DataFrame | None = None, max_days: int = config.MAX_SPAN_DAYS,
-                 done: DataFrame | None = None, facts: DataFrame | None = None):
+                 done: DataFrame | None = None, facts: DataFrame | None = None, stage: bool = True):
         use_job_settings(spark)
         self.spark = spark
         self.tables = MailTables(spark, base)
@@ -52,6 +64,7 @@ class MailboxPlan:
         self.max_days = max_days
         self._done = done
         self._facts = facts
+        self.stage = stage and facts is None
 
     # Inputs -----------------------------------------------------------------
     @cached_property
@@ -66,6 +79,8 @@ class MailboxPlan:
     def selected(self) -> DataFrame:
         """Selected messages, minus those in ``done`` (ids committed by earlier runs) when given."""
         selected = Msg.selected_messages(self.facts)
+        if self.stage:
+            selected = staged_table(self.spark, selected.drop("body"), "selected-messages")
         if self._done is not None:
             selected = selected.join(self._done.select("message_id").distinct(), "message_id", "left_anti")
         return selected

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session time (all instants in the tables are
 # UTC) and adaptive execution for runtime partition coalescing, broadcast
@@ -59,6 +59,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under :func:`checkpoint_root` and return a scan of it.
+
+    Used where one intermediate feeds several branches of a job: each
+    branch then reads the table (with its own column pruning) instead of
+    recomputing the intermediate, and the lineage ends at the table.
+    """
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
