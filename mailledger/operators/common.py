@@ -10,7 +10,9 @@ def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row DataFrame to every row of ``df``.
 
     ``one_row`` must be a global aggregate (exactly one row, a proven size
-    bound), so the broadcast costs nothing and the join degenerates to a
-    projection.
+    bound).  It is packed into one struct and used as a scalar subquery:
+    Spark runs it once, fails the job if it ever yields more than one row,
+    and hands the value to every task as a constant, so no join takes part.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_one")).scalar()
+    return df.withColumn("_one", packed).select(*[F.col(c) for c in df.columns], "_one.*")
