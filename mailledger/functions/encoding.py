@@ -20,12 +20,14 @@ def is_valid_base64url(data: Column) -> Column:
 
     Only ``A-Z a-z 0-9 - _``, optionally followed by ``=`` padding that makes
     the length divisible by 4; the unpadded length mod 4 must not be 1.
+
+    One pattern match checks the characters; once it holds, every ``=`` is
+    trailing padding, so the unpadded length comes from a trim.
     """
-    unpadded = F.regexp_extract(data, r"^[A-Za-z0-9_-]*", 0)
-    padding = F.length(data) - F.length(unpadded)
     shape_ok = data.rlike(r"^[A-Za-z0-9_-]*={0,2}$")
-    pad_ok = (padding == 0) | ((F.length(data) % 4) == 0)
-    return shape_ok & pad_ok & ((F.length(unpadded) % 4) != 1)
+    unpadded_length = F.length(F.rtrim(data, F.lit("=")))
+    pad_ok = (unpadded_length == F.length(data)) | ((F.length(data) % 4) == 0)
+    return shape_ok & pad_ok & ((unpadded_length % 4) != 1)
 
 
 def utf8_text(raw: Column) -> Column:

@@ -26,29 +26,23 @@ def decode_parts(parts: DataFrame, blobs: DataFrame) -> DataFrame:
     """Look up and decode each part's blob.
 
     Repeated blob rows count once (the latest fetch wins if copies ever
-    differ).  The blob join is on ``(message_id, attachment_id)`` and the
-    de-duplication groups by a superset of those keys, so it reuses the
-    join's partitioning instead of shuffling again.  ``ok`` is false and
-    ``content`` NULL for a missing or malformed blob; zero-byte content is
-    kept with ``ok`` true.
+    differ); copies collapse in a partial aggregation before the shuffle,
+    so a blob fetched many times crosses the network once per task.  Blob
+    content grows with the mailbox, so the join is a sort-merge join on the
+    aggregation's own partitioning (only the parts are shuffled to meet
+    it), never a broadcast.  Only blobs that a part references are
+    validated and decoded.  ``ok`` is false and ``content`` NULL for a
+    missing or malformed blob; zero-byte content is kept with ``ok`` true.
     """
-    b = blobs.select(
-        "message_id", "attachment_id", F.col("data").alias("_data"), F.col("fetched_at").alias("_fetched")
+    latest = blobs.groupBy("message_id", "attachment_id").agg(
+        F.max_by("data", F.struct("fetched_at", "data")).alias("_data")
     )
-    joined = parts.join(b, ["message_id", "attachment_id"], "left")
     keys = ["message_id", "attachment_id", "part_index"]
     extra = [c for c in parts.columns if c not in keys]
-    one = joined.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in extra],
-        F.max_by("_data", F.struct("_fetched", "_data")).alias("_data"),
-    )
-    ok = F.coalesce(F.col("_data").isNotNull() & is_valid_base64url(F.col("_data")), F.lit(False))
-    return one.select(
-        *keys,
-        *extra,
-        ok.alias("ok"),
-        F.when(ok, decode_base64url(F.col("_data"))).alias("content"),
-    )
+    joined = parts.join(latest.hint("merge"), ["message_id", "attachment_id"], "left")
+    data = F.col("_data")
+    ok = F.coalesce(data.isNotNull() & is_valid_base64url(data), F.lit(False))
+    return joined.select(*keys, *extra, ok.alias("ok"), F.when(ok, decode_base64url(data)).alias("content"))
 
 
 def file_attachments(decoded: DataFrame, matched: DataFrame, season: DataFrame) -> DataFrame:
