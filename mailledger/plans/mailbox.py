@@ -49,13 +49,14 @@ class MailboxPlan:
     persisted) message facts, and ``done`` to leave out message ids that
     earlier runs already processed.  ``stage`` writes the selected messages
     once as a table (see the module notes); it is skipped when ``facts``
-    are given, and jobs that need the body text of selected messages pass
-    ``stage=False``.
+    are given.  The staged table leaves out the body text unless
+    ``staged_body`` is set, for jobs that read the body of selected mail.
     """
 
     def __init__(self, spark: SparkSession, base: str, messages: DataFrame | None = None,
                  directory: DataFrame | None = None, max_days: int = config.MAX_SPAN_DAYS,
-                 done: DataFrame | None = None, facts: DataFrame | None = None, stage: bool = True):
+                 done: DataFrame | None = None, facts: DataFrame | None = None, stage: bool = True,
+                 staged_body: bool = False):
         use_job_settings(spark)
         self.spark = spark
         self.tables = MailTables(spark, base)
@@ -65,6 +66,7 @@ class MailboxPlan:
         self._done = done
         self._facts = facts
         self.stage = stage and facts is None
+        self.staged_body = staged_body
 
     # Inputs -----------------------------------------------------------------
     @cached_property
@@ -80,7 +82,8 @@ class MailboxPlan:
         """Selected messages, minus those in ``done`` (ids committed by earlier runs) when given."""
         selected = Msg.selected_messages(self.facts)
         if self.stage:
-            selected = staged_table(self.spark, selected.drop("body"), "selected-messages")
+            kept = selected if self.staged_body else selected.drop("body")
+            selected = staged_table(self.spark, kept, "selected-messages")
         if self._done is not None:
             selected = selected.join(self._done.select("message_id").distinct(), "message_id", "left_anti")
         return selected

@@ -49,7 +49,7 @@ def notice_kind_model(spark: SparkSession, base: str) -> DataFrame:
     logistic regression trained (distributed, Spark ML) on the other
     messages.
     """
-    examples = notice_examples(MailboxPlan(spark, base, stage=False)).cache()
+    examples = notice_examples(MailboxPlan(spark, base, staged_body=True)).cache()
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
@@ -116,7 +116,7 @@ def notice_text_clusters(spark: SparkSession, base: str, examples: int = 3) -> D
     notices that differ only in the days they name fall together.  One row
     per template with its message and company counts and a few example ids.
     """
-    plan = MailboxPlan(spark, base, stage=False)
+    plan = MailboxPlan(spark, base, staged_body=True)
     notices = plan.selected.filter(F.col("status") == config.STATUS_NO_REPORT).filter(
         F.col("body").isNotNull() & (F.col("body") != "")
     )
