@@ -128,7 +128,7 @@ def attachment_inventory(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_attachments(spark: SparkSession, base: str) -> DataFrame:
     """Identical non-empty file contents seen in two or more parts."""
-    decoded = MailboxPlan(spark, base).decoded.filter(F.col("ok") & (F.octet_length("content") > 0))
+    decoded = MailboxPlan(spark, base, stage=False).decoded.filter(F.col("ok") & (F.octet_length("content") > 0))
     hashed = decoded.select(
         "message_id", "part_index", "filename", F.sha2("content", 256).alias("digest"),
         F.octet_length("content").alias("_bytes"),

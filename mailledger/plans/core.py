@@ -2,7 +2,9 @@
 
 ``base`` is the folder holding the exported mailbox tables.  Each job builds
 a :class:`~mailledger.plans.mailbox.MailboxPlan` and returns one of its
-lazy DataFrames with the step's public columns.
+lazy DataFrames with the step's public columns.  Jobs that read the selected
+messages in one branch only build it with ``stage=False``: staging would
+add a write and save nothing.
 """
 
 from __future__ import annotations
@@ -58,12 +60,12 @@ def covered_day_expansion(spark: SparkSession, base: str) -> DataFrame:
 
 def unread_selection(spark: SparkSession, base: str) -> DataFrame:
     """Unread inbox messages carrying the report keyword."""
-    return MailboxPlan(spark, base).selected.select("message_id", "received_at", "subject")
+    return MailboxPlan(spark, base, stage=False).selected.select("message_id", "received_at", "subject")
 
 
 def report_classification(spark: SparkSession, base: str) -> DataFrame:
     """Report or nothing-to-report notice, for each selected message."""
-    return MailboxPlan(spark, base).selected.select("message_id", "status")
+    return MailboxPlan(spark, base, stage=False).selected.select("message_id", "status")
 
 
 def current_season(spark: SparkSession, base: str) -> DataFrame:
@@ -73,37 +75,37 @@ def current_season(spark: SparkSession, base: str) -> DataFrame:
 
 def sender_company_match(spark: SparkSession, base: str) -> DataFrame:
     """Every directory company of each selected message's sender."""
-    return MailboxPlan(spark, base).matched.select("message_id", "sender", "company")
+    return MailboxPlan(spark, base, stage=False).matched.select("message_id", "sender", "company")
 
 
 def unknown_senders(spark: SparkSession, base: str) -> DataFrame:
     """Selected messages whose sender is in no directory row."""
-    return MailboxPlan(spark, base).unknown.select("message_id", "sender", "received_at")
+    return MailboxPlan(spark, base, stage=False).unknown.select("message_id", "sender", "received_at")
 
 
 def no_report_rows(spark: SparkSession, base: str) -> DataFrame:
     """Ledger rows of nothing-to-report notices."""
-    return MailboxPlan(spark, base).ledger.filter(F.col("status") == config.STATUS_NO_REPORT)
+    return MailboxPlan(spark, base, stage=False).ledger.filter(F.col("status") == config.STATUS_NO_REPORT)
 
 
 def report_rows(spark: SparkSession, base: str) -> DataFrame:
     """Ledger rows of reports."""
-    return MailboxPlan(spark, base).ledger.filter(F.col("status") == config.STATUS_REPORT)
+    return MailboxPlan(spark, base, stage=False).ledger.filter(F.col("status") == config.STATUS_REPORT)
 
 
 def submission_ledger(spark: SparkSession, base: str) -> DataFrame:
     """The per-company submission ledger over all selected messages."""
-    return MailboxPlan(spark, base).ledger.select(*LEDGER_COLUMNS)
+    return MailboxPlan(spark, base, stage=False).ledger.select(*LEDGER_COLUMNS)
 
 
 def attachment_parts(spark: SparkSession, base: str) -> DataFrame:
     """Attachment parts of matched reports."""
-    return MailboxPlan(spark, base).parts.select("message_id", "part_index", "filename", "attachment_id")
+    return MailboxPlan(spark, base, stage=False).parts.select("message_id", "part_index", "filename", "attachment_id")
 
 
 def attachment_decode(spark: SparkSession, base: str) -> DataFrame:
     """Decoded content of each attachment part, flagging missing or malformed blobs."""
-    return MailboxPlan(spark, base).decoded.select("message_id", "part_index", "filename", "ok", "content")
+    return MailboxPlan(spark, base, stage=False).decoded.select("message_id", "part_index", "filename", "ok", "content")
 
 
 def attachment_filing(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +115,7 @@ def attachment_filing(spark: SparkSession, base: str) -> DataFrame:
 
 def ledger_text(spark: SparkSession, base: str) -> DataFrame:
     """The ledger text file of each message-company pair."""
-    return MailboxPlan(spark, base).texts.select("message_id", "company", "season", "content")
+    return MailboxPlan(spark, base, stage=False).texts.select("message_id", "company", "season", "content")
 
 
 def latest_objects(spark: SparkSession, base: str) -> DataFrame:
@@ -158,7 +160,7 @@ def mark_read_update(spark: SparkSession, base: str) -> DataFrame:
 
 def processed_id_log(spark: SparkSession, base: str) -> DataFrame:
     """Message ids processed so far, after this run; ``is_new`` marks this run's."""
-    plan = MailboxPlan(spark, base)
+    plan = MailboxPlan(spark, base, stage=False)
     previous = plan.tables.processed.select("message_id").distinct().withColumn("_old", F.lit(True))
     current = plan.selected.select("message_id")
     return (

@@ -19,8 +19,9 @@ from mailledger.plans.mailbox import MailboxPlan
 from mailledger.plans.status import resolved_windows
 
 
-def _ledger(spark: SparkSession, base: str) -> DataFrame:
-    return MailboxPlan(spark, base).ledger
+def _ledger(spark: SparkSession, base: str, stage: bool = False) -> DataFrame:
+    """The ledger; jobs that read it in more than one branch stage the selection."""
+    return MailboxPlan(spark, base, stage=stage).ledger
 
 
 def _is(status: str):
@@ -109,7 +110,7 @@ def submission_streaks(spark: SparkSession, base: str) -> DataFrame:
 
 def covered_span_runs(spark: SparkSession, base: str) -> DataFrame:
     """Maximal runs of consecutive covered days per company and status, with their messages."""
-    ledger = _ledger(spark, base).filter(F.col("report_date").isNotNull())
+    ledger = _ledger(spark, base, stage=True).filter(F.col("report_date").isNotNull())
     days = ledger.select("company", "status", F.col("report_date").alias("day")).distinct()
     runs = _islands(days, ["company", "status"])
     rows = ledger.select("company", "status", F.col("report_date").alias("day"), "message_id").join(
@@ -174,7 +175,7 @@ def ledger_asof_season(spark: SparkSession, base: str) -> DataFrame:
     sorted array; each row picks its season with an array filter, so the
     range lookup needs no shuffle.
     """
-    plan = MailboxPlan(spark, base)
+    plan = MailboxPlan(spark, base, stage=False)
     tagged = attach(plan.ledger, _season_array(season_windows(plan.tables.seasons)))
     return tagged.select(
         "message_id", "company", "report_date", "status", "season",
