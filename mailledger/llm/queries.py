@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailledger.llm import mixing, personal_data, sharding, simhash
+from mailledger.llm import decontamination, line_templates, mixing, personal_data, sharding, simhash
 from mailledger.session import use_job_settings
 from mailledger.sources.tables import read_table
 
@@ -66,3 +66,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix weighted 5, 2, 1 by source takes of every document."""
     taken = mixing.with_copies(_read(spark, folder, "documents"), weights=(5, 2, 1), most=3)
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontamination.benchmark_passages(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), words=5, coverage=0.8)
+
+
+def line_template_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(_read(spark, folder, "documents")).select("doc_id", "text", "dropped_lines")
