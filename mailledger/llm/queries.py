@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailledger.llm import decontamination, line_templates, mixing, personal_data, sharding, simhash
+from mailledger.llm import decontamination, embeddings, line_templates, mixing, personal_data, sharding, simhash
 from mailledger.session import use_job_settings
 from mailledger.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def line_template_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return line_templates.drop_recurring_lines(_read(spark, folder, "documents")).select("doc_id", "text", "dropped_lines")
+
+
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return embeddings.near_duplicate_vectors(_read(spark, folder, "embeddings"), least=0.9)
