@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailledger.llm import decontamination, embeddings, line_templates, mixing, personal_data, sharding, simhash
+from mailledger.llm import decontamination, embeddings, language, line_templates, mixing, personal_data, sharding, simhash
 from mailledger.session import use_job_settings
 from mailledger.sources.tables import read_table
 
@@ -81,3 +81,11 @@ def line_template_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every vector."""
     return embeddings.near_duplicate_vectors(_read(spark, folder, "embeddings"), least=0.9)
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of them."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language.learn_languages(docs.where(~held_out))
+    return language.with_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
