@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailledger.llm import decontamination, embeddings, language, line_templates, mixing, personal_data, sharding, simhash
+from mailledger.llm import decontamination, embeddings, language, line_templates, mixing, personal_data, sharding, simhash, toxicity
 from mailledger.session import use_job_settings
 from mailledger.sources.tables import read_table
 
@@ -89,3 +89,15 @@ def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     model = language.learn_languages(docs.where(~held_out))
     return language.with_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of the toxic label for every document, learned from four fifths of the labelled ones."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = _read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.learn_toxicity(docs.where(~held_out).join(labels.where("toxic is not null"), "doc_id"))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_passages"
+    )
