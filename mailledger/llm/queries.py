@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailledger.llm import decontamination, embeddings, language, line_templates, mixing, personal_data, sharding, simhash, toxicity
+from mailledger.llm import decontamination, embeddings, language, line_templates, mixing, personal_data, secret_scan, sharding, simhash, toxicity
 from mailledger.session import use_job_settings
 from mailledger.sources.tables import read_table
 
@@ -101,3 +101,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_passages"
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.with_secrets(docs, secret_scan.learn_secrets(docs))
+    return found.select("doc_id", *_span_digests(F.col("secrets"), list(secret_scan.KINDS), "start kind"))
