@@ -160,7 +160,7 @@ class Chain:
             last = came[t][last, rows]
         return out.T.reshape(-1)[:count]
 
-    def fit(self, words: Words, features: Features, first: np.ndarray, truth: np.ndarray, steps: int = 60, rate: float = 0.1, keep: float = 1e-4) -> Chain:
+    def fit(self, words: Words, features: Features, first: np.ndarray, truth: np.ndarray, steps: int = 40, rate: float = 0.1, keep: float = 1e-4) -> Chain:
         """Raises the likelihood of ``truth`` given the words, by Adam on all of them at once."""
         known = np.eye(self.labels, dtype=np.float32)[truth]
         same = ~first[1:]

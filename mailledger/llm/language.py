@@ -26,7 +26,7 @@ from mailledger.llm.words import LETTER_OR_DIGIT, Words, chunks
 from mailledger.session import ship_package
 
 #: Labelled documents the field is fitted on, at most.
-SAMPLE = 600
+SAMPLE = 240
 #: Buckets of words whose use by language is counted.
 LEXICON_BITS = 15
 #: Words of a passage in the mixed sample.

@@ -29,7 +29,7 @@ from mailledger.llm.words import Words, byte_class, chunks
 from mailledger.session import ship_package
 
 #: Texts the field is fitted on, at most.
-SAMPLE = 400
+SAMPLE = 200
 KINDS = ("assign", "access", "hex")
 
 _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
