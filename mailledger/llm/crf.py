@@ -12,8 +12,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from mailledger.llm.words import Words
-
 #: Rows of the weight table.
 TABLE_BITS = 17
 
@@ -26,11 +24,9 @@ def slots(hashes: np.ndarray, template: int) -> np.ndarray:
 
 @dataclass
 class Features:
-    """``word``: rows of the table, an array per template; ``byte``: a row per byte, that its word gets;
-    ``score``: what is known of each label beforehand, which the model scales."""
+    """``rows`` of the weight table, an array per template, and a ``score`` known of each label beforehand, which the model scales."""
 
-    word: list[np.ndarray]
-    byte: np.ndarray | None = None
+    rows: list[np.ndarray]
     score: np.ndarray | None = None
 
 
@@ -48,14 +44,10 @@ class Chain:
         self.start = np.zeros(self.labels, dtype=np.float32)
         self.scale = np.ones(1, dtype=np.float32)
 
-    def emissions(self, words: Words, features: Features) -> np.ndarray:
-        out = np.zeros((len(words), self.labels), dtype=np.float32)
-        for rows in features.word:
+    def emissions(self, features: Features) -> np.ndarray:
+        out = np.zeros((len(features.rows[0]), self.labels), dtype=np.float32)
+        for rows in features.rows:
             out += self.weights[rows]
-        if features.byte is not None and len(words):
-            edges = np.stack([words.start, words.end], axis=1).ravel()
-            table = np.concatenate([self.weights[features.byte], np.zeros((1, self.labels), np.float32)])
-            out += np.add.reduceat(table, edges, axis=0)[::2]
         if features.score is not None:
             out += self.scale * features.score
         return out
@@ -160,7 +152,7 @@ class Chain:
             last = came[t][last, rows]
         return out.T.reshape(-1)[:count]
 
-    def fit(self, words: Words, features: Features, first: np.ndarray, truth: np.ndarray, steps: int = 40, rate: float = 0.1, keep: float = 1e-4) -> Chain:
+    def fit(self, features: Features, first: np.ndarray, truth: np.ndarray, steps: int = 40, rate: float = 0.1, keep: float = 1e-4) -> Chain:
         """Raises the likelihood of ``truth`` given the words, by Adam on all of them at once."""
         known = np.eye(self.labels, dtype=np.float32)[truth]
         same = ~first[1:]
@@ -169,17 +161,13 @@ class Chain:
         parts = [self.weights, self.moves, self.start, self.scale]
         mean, square = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
         size = np.float32(len(truth))
-        word_of_byte = np.repeat(np.arange(len(words)), words.end - words.start) if features.byte is not None else None
-        rows_of_byte = features.byte[_inside(words)] if features.byte is not None else None
         for k in range(1, steps + 1):
-            found, expected = self.forward_backward(self.emissions(words, features), first)
+            found, expected = self.forward_backward(self.emissions(features), first)
             error = known - found
             slope = np.zeros_like(self.weights)
             for label in range(self.labels):
-                for rows in features.word:
+                for rows in features.rows:
                     slope[:, label] += np.bincount(rows, error[:, label], len(slope))
-                if rows_of_byte is not None:
-                    slope[:, label] += np.bincount(rows_of_byte, error[word_of_byte, label], len(slope))
             known_scale = (error * features.score).sum() if features.score is not None else 0
             slopes = [slope, moved - expected, error[first].sum(axis=0), np.array([known_scale])]
             for part, g, m, v in zip(parts, slopes, mean, square, strict=True):
@@ -189,8 +177,3 @@ class Chain:
                 part += rate * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-8)
         return self
 
-
-def _inside(words: Words) -> np.ndarray:
-    """The places of all bytes that are in words, in order."""
-    size = words.end - words.start
-    return np.arange(size.sum()) + np.repeat(words.start - np.cumsum(size) + size, size)

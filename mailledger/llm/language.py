@@ -44,7 +44,7 @@ class LanguageModel:
         words = Words(texts, LETTER_OR_DIGIT, lower=True)
         first = np.zeros(len(words), dtype=bool)
         first[words.first[:-1][np.diff(words.first) > 0]] = True
-        found, _ = self.chain.forward_backward(self.chain.emissions(words, _features(words, self.lexicon)), first)
+        found, _ = self.chain.forward_backward(self.chain.emissions(_features(words, self.lexicon)), first)
         size = np.diff(words.first)
         sums = np.zeros((len(size), len(self.languages)))
         if len(words):
@@ -57,10 +57,9 @@ def _features(words: Words, lexicon: np.ndarray) -> Features:
     hashes = words.word_hashes()
     affixes = [words.hashes(start, np.minimum(start + k, end)) for k in (1, 2, 3)]
     affixes += [words.hashes(np.maximum(end - k, start), end) for k in (1, 2, 3, 4)]
-    data = np.concatenate([words.data, np.zeros(2, np.uint8)]).astype(np.uint64)
-    grams = data[:-2] | data[1:-1] << np.uint64(8) | data[2:] << np.uint64(16)
-    rows = [slots(x, k) for k, x in enumerate([hashes, *affixes])]
-    return Features(rows, slots(grams, 9), lexicon[hashes >> np.uint64(64 - LEXICON_BITS)])
+    inner = [words.hashes(np.minimum(start + k, end), np.minimum(start + k + 3, end)) for k in (1, 2, 4)]
+    rows = [slots(x, k) for k, x in enumerate([hashes, *affixes, *inner])]
+    return Features(rows, lexicon[hashes >> np.uint64(64 - LEXICON_BITS)])
 
 
 def _lexicon(labelled: DataFrame, languages: list[str]) -> np.ndarray:
@@ -124,7 +123,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
         first = np.zeros(len(words), dtype=bool)
         first[np.minimum(words.first[:-1:8], len(words) - 1)] = True
         first[0] = True
-        chain.fit(words, _features(words, lexicon), first, labels[words.text_of])
+        chain.fit(_features(words, lexicon), first, labels[words.text_of])
     return LanguageModel(languages, lexicon, chain)
 
 

@@ -7,7 +7,7 @@ words masked is its template.  Lines are dropped, in every document, if enough
 documents have their template and most of it is constant.
 
 Documents with the same text count as one, so copies don't make their lines recur.
-Lines of fewer than ``depth`` words stay.  A null text stays null; a text may become
+Words stand between single blanks; lines of fewer than ``depth`` words stay.  A null text stays null; a text may become
 empty.  Everything is DataFrame work; only lines of recurring leaves are looked at
 word by word, and equal ones only once.
 """
@@ -20,13 +20,11 @@ from pyspark.sql import functions as F
 from mailledger.session import staged_table
 
 VARIABLE = "<*>"
-_BLANK, _SOLID = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
 
-def _words(line: Column) -> Column:
-    """The words of a line, those with a digit masked."""
-    masked = F.regexp_replace(line, rf"(?<!{_SOLID})[^\x20\x09-\x0D0-9]*+[0-9]{_SOLID}*+", VARIABLE)
-    return F.split(F.trim(F.regexp_replace(masked, rf"{_BLANK}+", " ")), " ")
+def _masked(line: Column) -> Column:
+    """A line, or a part of it, with the words that hold a digit masked."""
+    return F.regexp_replace(line, "(?<![^ ])[^0-9 ]*+[0-9][^ ]*+", VARIABLE)
 
 
 def recurring_lines(docs: DataFrame, text: str, documents: int, constant: float, depth: int) -> DataFrame:
@@ -34,14 +32,14 @@ def recurring_lines(docs: DataFrame, text: str, documents: int, constant: float,
     spark = docs.sparkSession
     lines = (
         docs.select(F.xxhash64(text).alias("_text"), F.length(text).alias("_length"), F.posexplode(F.split(text, "\n")).alias("_line", "line"))
-        .where(F.length("line") >= 2 * depth - 1)
-        .withColumn("words", _words(F.col("line")))
-        .where(F.size("words") >= depth)
-        .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
+        .withColumn("line", F.trim("line"))
+        .withColumn("blanks", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))))
+        .where(F.col("blanks") >= depth - 1)
+        .withColumn("leaf", F.xxhash64("blanks", _masked(F.substring_index("line", " ", depth))))
     )
     leaves = lines.select("leaf", "_text").distinct().groupBy("leaf").count().where(F.col("count") >= documents).select("leaf")
     leaves = staged_table(spark, leaves, "line-leaves")
-    lines = staged_table(spark, lines.join(leaves, "leaf", "left_semi").select("_text", "_length", "_line", "leaf", F.array_join("words", " ").alias("masked")), "leaf-lines")
+    lines = staged_table(spark, lines.join(leaves, "leaf", "left_semi").select("_text", "_length", "_line", "leaf", _masked(F.col("line")).alias("masked")), "leaf-lines")
 
     distinct = lines.select("leaf", "masked", "_text").distinct().groupBy("leaf", "masked").agg(F.count("*").alias("n"))
     distinct = staged_table(spark, distinct.withColumn("key", F.xxhash64("masked")), "leaf-distinct")

@@ -129,12 +129,12 @@ def learn_secrets(docs: DataFrame, text: str = "text") -> Chain:
     # Texts with secrets of their own would teach that those are none.
     texts, tags = _with_made_up_secrets([x for x in sample if not known_secrets(x)])
     chain, words = Chain(3), Words(texts)
-    return chain.fit(words, _features(words), _chain_starts(words), tags) if len(words) else chain
+    return chain.fit(_features(words), _chain_starts(words), tags) if len(words) else chain
 
 
 def _tagged(words: Words, chain: Chain) -> dict[int, list[tuple[int, int]]]:
     """Spans in bytes of what the field takes for secrets, by text."""
-    tags = chain.best_labels(chain.emissions(words, _features(words)), _chain_starts(words))
+    tags = chain.best_labels(chain.emissions(_features(words)), _chain_starts(words))
     text_of, found = words.text_of, {}
     inside = np.flatnonzero(tags != OUTSIDE)
     new = np.ones(len(inside), dtype=bool)
