@@ -67,7 +67,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", documents: int = 3
     """``docs`` with recurring lines taken out of ``text``, and ``dropped_lines``, their number."""
     found = recurring_lines(docs, text, documents, constant, depth).groupBy("_text", "_length").agg(F.collect_set("_line").alias("_dropped"))
     found = staged_table(docs.sparkSession, found, "dropped-lines").withColumnsRenamed({"_text": "_of", "_length": "_size"})
-    marked = docs.drop("dropped_lines").join(found, (F.xxhash64(text) == F.col("_of")) & (F.length(text) == F.col("_size")), "left")
+    # A merge join at every size: the table of dropped lines grows with the texts, so it is never broadcast.
+    marked = docs.drop("dropped_lines").join(found.hint("merge"), (F.xxhash64(text) == F.col("_of")) & (F.length(text) == F.col("_size")), "left")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains("_dropped", k)), "\n")
     return marked.withColumn(text, F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(left)).select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "dropped_lines"],
