@@ -24,7 +24,7 @@ def is_valid_base64url(data: Column) -> Column:
     One pattern match checks the characters; once it holds, every ``=`` is
     trailing padding, so the unpadded length comes from a trim.
     """
-    shape_ok = data.rlike(r"^[A-Za-z0-9_-]*={0,2}$")
+    shape_ok = data.rlike(r"^[A-Za-z0-9_-]*={0,2}\z")
     unpadded_length = F.length(F.rtrim(data, F.lit("=")))
     pad_ok = (unpadded_length == F.length(data)) | ((F.length(data) % 4) == 0)
     return shape_ok & pad_ok & ((unpadded_length % 4) != 1)

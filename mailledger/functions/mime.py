@@ -36,8 +36,13 @@ def nodes_sql(payload: str = "payload") -> str:
 
 
 def decode_sql(data: str) -> str:
-    """Base64url text (padding optional) to UTF-8 text with U+FFFD replacements."""
-    return f"make_valid_utf8(cast(unbase64(translate({data}, '-_', '+/')) AS STRING))"
+    """Base64url text (padding optional) to UTF-8 text with U+FFFD replacements; NULL if it can't be decoded.
+
+    Characters outside the alphabet are skipped; what is left can be decoded
+    unless one character stands alone in the last group of four.
+    """
+    clean = f"regexp_replace(translate({data}, '-_', '+/'), '[^A-Za-z0-9+/]', '')"
+    return f"CASE WHEN length({clean}) % 4 != 1 THEN make_valid_utf8(cast(unbase64({clean}) AS STRING)) END"
 
 
 def _first_unnamed(nodes: str, mime: str) -> str:
@@ -50,7 +55,7 @@ def with_body(df: DataFrame, payload: str = "payload", out: str = "body") -> Dat
     The first unnamed ``text/plain`` node in breadth-first order; failing
     that, the first unnamed ``text/html`` node with every tag (``<`` up to
     the next ``>``) replaced by one space.  Bytes are read as UTF-8 with
-    replacement characters; NULL data gives ``''``; no such node gives NULL.
+    replacement characters; NULL or malformed data gives ``''``; no such node gives NULL.
     """
     staged = df.selectExpr("*", f"{nodes_sql(payload)} AS _nodes").selectExpr(
         "*", f"{_first_unnamed('_nodes', 'text/plain')} AS _plain", f"{_first_unnamed('_nodes', 'text/html')} AS _html"

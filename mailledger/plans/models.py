@@ -53,7 +53,7 @@ def notice_kind_model(spark: SparkSession, base: str) -> DataFrame:
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="tfidf"),
         VectorAssembler(inputCols=["tfidf", "files", "has_date"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
@@ -108,13 +108,13 @@ def unknown_sender_company_model(spark: SparkSession, base: str) -> DataFrame:
     return best.select("sender", "domain", "company", F.col("score").cast("double").alias("score"), "messages")
 
 
-def notice_text_clusters(spark: SparkSession, base: str, examples: int = 3) -> DataFrame:
+def notice_text_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Notice bodies grouped by wording template.
 
     A template is the lower-cased body with every date token replaced by
     ``<fecha>``, other digit runs by ``<n>`` and white space collapsed, so
     notices that differ only in the days they name fall together.  One row
-    per template with its message and company counts and a few example ids.
+    per template with its message and company counts and the first message's id.
     """
     plan = MailboxPlan(spark, base, staged_body=True)
     notices = plan.selected.filter(F.col("status") == config.STATUS_NO_REPORT).filter(
@@ -125,19 +125,15 @@ def notice_text_clusters(spark: SparkSession, base: str, examples: int = 3) -> D
         "r'[0-9]+', '<n>'), r'(?U)\\s+', ' '))"
     )
     with_t = notices.select("message_id", "sender", "dates", template.alias("template"))
-    w = Window.partitionBy("template").orderBy("message_id")
-    ranked = with_t.withColumn("_r", F.row_number().over(w))
-    sample = ranked.filter(F.col("_r") <= examples).groupBy("template").agg(
-        F.array_sort(F.collect_list("message_id")).alias("example_ids")
-    )
     stats = with_t.groupBy("template").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("sender").alias("senders"),
         F.avg(F.size("dates")).alias("mean_dates"),
+        F.min("message_id").alias("first_message_id"),
     )
-    return stats.join(sample, "template").select(
+    return stats.select(
         F.xxhash64("template").alias("cluster"), "template", "messages", "senders",
-        F.col("mean_dates").cast("double").alias("mean_dates"), "example_ids",
+        F.col("mean_dates").cast("double").alias("mean_dates"), "first_message_id",
     )
 
 
