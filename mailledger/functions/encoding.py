@@ -30,6 +30,11 @@ def is_valid_base64url(data: Column) -> Column:
     return shape_ok & pad_ok & ((unpadded_length % 4) != 1)
 
 
+def decoded_size(data: Column) -> Column:
+    """Number of bytes that well-formed base64url ``data`` decodes to: six bits a character."""
+    return F.floor(F.length(F.rtrim(data, F.lit("="))) * 6 / 8).cast("bigint")
+
+
 def utf8_text(raw: Column) -> Column:
     """Read bytes as UTF-8, each maximal ill-formed subsequence becoming U+FFFD."""
     return F.make_valid_utf8(raw.cast("string"))

@@ -1,59 +1,69 @@
-"""Report attachments: parts, blob decoding and filing by season and company."""
+"""Report attachments: parts, blob checks, filing by season and company, and contents.
+
+Blob contents are by far the largest data of a mailbox.  Validity and size are worked
+out where a blob is scanned, so only a few bytes per blob are shuffled; a job that
+returns contents fetches them last, for just the rows it returns.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailledger import config
-from mailledger.functions.encoding import decode_base64url, is_valid_base64url
+from mailledger.functions.encoding import decode_base64url, decoded_size, is_valid_base64url
 from mailledger.operators.seasons import tag_with_season
 
+BLOB_KEY = ["message_id", "attachment_id"]
 
-def report_parts(matched: DataFrame) -> DataFrame:
-    """Top-level attachment parts of matched reports, one row per part (not per company)."""
-    reports = (
-        matched.filter(F.col("status") == config.STATUS_REPORT)
-        .select("message_id", "received_at", "parts")
-        .dropDuplicates(["message_id"])
-    )
-    return reports.select("message_id", "received_at", F.explode("parts").alias("p")).select(
-        "message_id", "received_at", "p.part_index", "p.filename", "p.attachment_id"
+
+def report_parts(reports: DataFrame, *extra: str) -> DataFrame:
+    """Top-level attachment parts of the reports among ``reports``, one row per part and input row."""
+    return (
+        reports.filter(F.col("status") == config.STATUS_REPORT)
+        .select("message_id", "received_at", *extra, F.explode("parts").alias("p"))
+        .select("message_id", "received_at", *extra, "p.part_index", "p.filename", "p.attachment_id")
     )
 
 
-def decode_parts(parts: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Look up and decode each part's blob.
+def blob_facts(blobs: DataFrame, **of_content: Column) -> DataFrame:
+    """Each blob's latest copy: its place ``blob_row``, whether it is well formed, its decoded size.
 
-    Repeated blob rows count once (the latest fetch wins if copies ever
-    differ); copies collapse in a partial aggregation before the shuffle,
-    so a blob fetched many times crosses the network once per task.  Blob
-    content grows with the mailbox, so the join is a sort-merge join on the
-    aggregation's own partitioning (only the parts are shuffled to meet
-    it), never a broadcast.  Only blobs that a part references are
-    validated and decoded.  ``ok`` is false and ``content`` NULL for a
-    missing or malformed blob; zero-byte content is kept with ``ok`` true.
+    ``of_content`` adds columns worked out from the well-formed ``data`` of that copy.
     """
-    latest = blobs.groupBy("message_id", "attachment_id").agg(
-        F.max_by("data", F.struct("fetched_at", "data")).alias("_data")
-    )
-    keys = ["message_id", "attachment_id", "part_index"]
-    extra = [c for c in parts.columns if c not in keys]
-    joined = parts.join(latest.hint("merge"), ["message_id", "attachment_id"], "left")
-    data = F.col("_data")
-    ok = F.coalesce(data.isNotNull() & is_valid_base64url(data), F.lit(False))
-    return joined.select(*keys, *extra, ok.alias("ok"), F.when(ok, decode_base64url(data)).alias("content"))
-
-
-def file_attachments(decoded: DataFrame, matched: DataFrame, season: DataFrame) -> DataFrame:
-    """Non-empty decoded files of reports, one row per matched company, tagged with the season."""
-    good = decoded.filter(F.col("ok") & (F.octet_length("content") > 0)).select(
-        "message_id", "part_index", "filename", "content"
-    )
-    companies = matched.filter(F.col("status") == config.STATUS_REPORT).select(
-        "message_id", "received_at", "company"
-    )
-    filed = companies.join(good, "message_id", "inner")
+    data = F.col("data")
+    ok = F.coalesce(is_valid_base64url(data), F.lit(False))
+    facts = {"size": decoded_size(data), **of_content}
+    copy = F.struct("fetched_at", "blob_row", ok.alias("ok"), *[F.when(ok, c).alias(n) for n, c in facts.items()])
+    latest = blobs.groupBy(*BLOB_KEY).agg(F.max(copy).alias("b"))
+    return latest.select(*BLOB_KEY, "b.blob_row", "b.ok", *[f"b.{n}" for n in facts])
+
+
+def check_parts(parts: DataFrame, facts: DataFrame) -> DataFrame:
+    """Parts with the facts of their blob; ``ok`` is false for a missing or malformed one."""
+    return parts.join(facts, BLOB_KEY, "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
+
+
+def with_contents(rows: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Adds the decoded ``content`` of the blob at each row's ``blob_row``, which must be well formed.
+
+    ``blob_row`` names one row of the blob table, so copies need no further grouping.  When
+    the rows are few enough to broadcast, contents are not shuffled at all.
+    """
+    found = rows.join(blobs.select(*BLOB_KEY, "blob_row", "data"), [*BLOB_KEY, "blob_row"])
+    return found.select(*rows.columns, decode_base64url(F.col("data")).alias("content"))
+
+
+def decode_parts(checked: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Checked parts with their content; NULL where ``ok`` is false, zero bytes are kept."""
+    bad = checked.filter(~F.col("ok")).withColumn("content", F.lit(None).cast("binary"))
+    return with_contents(checked.filter("ok"), blobs).unionByName(bad)
+
+
+def file_attachments(matched: DataFrame, facts: DataFrame, season: DataFrame) -> DataFrame:
+    """Non-empty well-formed files of reports, one row per matched company, tagged with the season."""
+    good = facts.filter(F.col("ok") & (F.col("size") > 0))
+    filed = report_parts(matched, "company").join(good, BLOB_KEY)
     return tag_with_season(filed, season).select(
-        "message_id", "received_at", "season", "company", "part_index", "filename", "content"
+        "message_id", "received_at", "season", "company", "part_index", "filename", "size", "attachment_id", "blob_row"
     )

@@ -35,6 +35,11 @@ def match_senders(messages: DataFrame, pairs: DataFrame) -> DataFrame:
     return messages.join(pairs, messages["sender"] == pairs["email"], "inner").drop("email")
 
 
+def known_senders(messages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Messages whose sender equals a directory address, each once."""
+    return messages.join(pairs.select("email"), messages["sender"] == F.col("email"), "left_semi")
+
+
 def unmatched_senders(messages: DataFrame, pairs: DataFrame) -> DataFrame:
     """Messages whose sender equals no directory address."""
     return messages.join(pairs.select("email").distinct(), messages["sender"] == F.col("email"), "left_anti")

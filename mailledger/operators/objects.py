@@ -7,70 +7,61 @@ from pyspark.sql import functions as F
 
 from mailledger import config
 from mailledger.functions.keys import object_key_sql
+from mailledger.operators.attachments import with_contents
 
-
-
-def _order():
-    """Write order: later received, then greater message id, then greater part index."""
-    return F.struct("received_at", "message_id", "part_index")
+# Write order: later received, then greater message id, then greater part index.
+ORDER = ["received_at", "message_id", "part_index"]
 
 
 def object_writes(texts: DataFrame, files: DataFrame) -> DataFrame:
-    """Every write of a run: ledger texts (part_index -1) and filed attachments."""
-    ledger = texts.select(
-        "message_id",
-        "received_at",
-        "season",
-        "company",
-        F.lit(-1).alias("part_index"),
-        F.lit(config.LEDGER_OBJECT_NAME).alias("name"),
-        "content",
-    )
-    attached = files.select(
-        "message_id",
-        "received_at",
-        "season",
-        "company",
-        "part_index",
-        F.col("filename").alias("name"),
-        "content",
-    )
-    writes = ledger.unionByName(attached)
-    return writes.withColumn("object_key", F.expr(object_key_sql("season", "company", "name")))
+    """Every write of a run: ledger texts (part_index -1) and filed attachments.
 
+    A ledger text carries its ``content``; a file only the place of its blob.
+    """
+    ledger = texts.withColumn("part_index", F.lit(-1)).withColumn("name", F.lit(config.LEDGER_OBJECT_NAME))
+    attached = files.withColumnRenamed("filename", "name").drop("size")
+    writes = ledger.unionByName(attached, allowMissingColumns=True)
+    return writes.withColumn("object_key", F.expr(object_key_sql("season", "company", "name"))).drop("name")
 
-def latest_objects(writes: DataFrame) -> DataFrame:
+
+def winning_writes(writes: DataFrame) -> DataFrame:
     """One row per key: the write with the greatest (received_at, message_id, part_index).
 
     The ledger text of a message gets part_index -1, so a later file of the
     same message named like the ledger replaces it.
     """
-    best = writes.groupBy("object_key").agg(
-        F.max_by(F.struct("season", "company", "message_id", "content"), _order()).alias("w")
-    )
-    return best.select("object_key", "w.season", "w.company", "w.message_id", "w.content")
+    carried = ["season", "company", "content", "attachment_id", "blob_row"]
+    best = writes.groupBy("object_key").agg(F.max(F.struct(*ORDER, *carried)).alias("w"))
+    return best.select("object_key", "w.*")
+
+
+def written_objects(writes: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Writes with the contents of their files fetched from the blobs."""
+    texts = writes.filter(F.col("blob_row").isNull())
+    files = with_contents(writes.filter(F.col("blob_row").isNotNull()).drop("content"), blobs)
+    return texts.unionByName(files).drop("attachment_id", "blob_row")
 
 
 def overwritten_writes(writes: DataFrame) -> DataFrame:
     """Writes lost because a later write hit the same key, with the winning message.
 
-    Winners come from a partially aggregated ``groupBy`` (one row per key per
-    task before the shuffle), so a hot key such as a busy company's ledger
-    file never lands whole in one task; only key and ordering columns take
-    part, so file contents are not shuffled.
+    A busy company's ledger file gets most of its writes at one key.  Winners are
+    partially aggregated before their shuffle, and are dealt anew for the join: only a
+    join of two shuffled sides lets adaptive execution split such a key over tasks.
     """
-    meta = writes.select("object_key", "message_id", "part_index", "received_at")
-    winners = meta.groupBy("object_key").agg(F.max(_order()).alias("_best"))
+    order = F.struct(*ORDER)
+    meta = writes.select("object_key", *ORDER)
+    winners = meta.groupBy("object_key").agg(F.max(order).alias("_best")).repartition("object_key")
     return (
         meta.join(winners, "object_key")
-        .filter(_order() != F.col("_best"))
+        .filter(order != F.col("_best"))
         .select("object_key", "message_id", "part_index", F.col("_best.message_id").alias("winner_message_id"))
     )
 
 
-def upsert_objects(store: DataFrame, latest: DataFrame) -> DataFrame:
-    """The store after a run: untouched keys keep their content, written keys are replaced."""
-    kept = store.join(latest.select("object_key"), "object_key", "left_anti").select(
+def upsert_objects(store: DataFrame, keys: DataFrame, latest: DataFrame) -> DataFrame:
+    """The store after a run that wrote ``latest`` at ``keys``: other keys keep their content."""
+    kept = store.join(keys.select("object_key"), "object_key", "left_anti").select(
         "object_key", "content", F.lit(False).alias("changed")
     )
     written = latest.select("object_key", "content", F.lit(True).alias("changed"))

@@ -12,7 +12,7 @@ from mailledger.operators.ledger import has_body, is_notice
 REJECT_COLUMNS = ["message_id", "part_index", "reason"]
 
 
-def reject_rows(selected: DataFrame, pairs: DataFrame, decoded: DataFrame,
+def reject_rows(selected: DataFrame, pairs: DataFrame, parts: DataFrame,
                 max_days: int = config.MAX_SPAN_DAYS) -> DataFrame:
     """One row per reason, never repeated per company.
 
@@ -36,7 +36,7 @@ def reject_rows(selected: DataFrame, pairs: DataFrame, decoded: DataFrame,
     messages = flagged.select(
         "message_id", F.lit(None).cast("int").alias("part_index"), reason.alias("reason")
     ).filter(F.col("reason").isNotNull())
-    bad = decoded.filter(~F.col("ok")).select(
+    bad = parts.filter(~F.col("ok")).select(
         "message_id", "part_index", F.lit(config.REJECT_BAD_ATTACHMENT).alias("reason")
     )
     return messages.unionByName(bad)

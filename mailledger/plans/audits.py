@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailledger import config
+from mailledger.functions.encoding import decode_base64url
 from mailledger.functions.mime import attachment_parts_sql
+from mailledger.operators.attachments import BLOB_KEY, blob_facts
 from mailledger.operators.common import attach
 from mailledger.operators.messages import first_rows
 from mailledger.plans.mailbox import MailboxPlan
@@ -120,7 +122,7 @@ def attachment_inventory(spark: SparkSession, base: str) -> DataFrame:
     filed = MailboxPlan(spark, base).filed
     return filed.groupBy("season", "company", _extension(F.col("filename")).alias("extension")).agg(
         F.count(F.lit(1)).alias("files"),
-        F.sum(F.octet_length("content")).cast("bigint").alias("bytes"),
+        F.sum("size").cast("bigint").alias("bytes"),
         F.countDistinct("filename").alias("names"),
         F.countDistinct("message_id").alias("messages"),
     )
@@ -128,15 +130,13 @@ def attachment_inventory(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_attachments(spark: SparkSession, base: str) -> DataFrame:
     """Identical non-empty file contents seen in two or more parts."""
-    decoded = MailboxPlan(spark, base, stage=False).decoded.filter(F.col("ok") & (F.octet_length("content") > 0))
-    hashed = decoded.select(
-        "message_id", "part_index", "filename", F.sha2("content", 256).alias("digest"),
-        F.octet_length("content").alias("_bytes"),
-    )
-    grouped = hashed.groupBy("digest").agg(
+    plan = MailboxPlan(spark, base, stage=False)
+    facts = blob_facts(plan.tables.attachments, digest=F.sha2(decode_base64url(F.col("data")), 256))
+    files = plan.parts.join(facts.filter(F.col("ok") & (F.col("size") > 0)), BLOB_KEY)
+    grouped = files.groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("message_id").alias("messages"),
-        F.max("_bytes").cast("bigint").alias("bytes"),
+        F.max("size").alias("bytes"),
         F.array_sort(F.collect_set("filename")).alias("names"),
     )
     return grouped.filter(F.col("copies") >= 2)

@@ -17,6 +17,7 @@ from mailledger.functions import dates as D
 from mailledger.functions.encoding import utf8_text
 from mailledger.operators import messages as Msg
 from mailledger.operators import objects as O
+from mailledger.operators.attachments import with_contents
 from mailledger.operators.ledger import LEDGER_COLUMNS
 from mailledger.plans.mailbox import MailboxPlan
 
@@ -110,7 +111,10 @@ def attachment_decode(spark: SparkSession, base: str) -> DataFrame:
 
 def attachment_filing(spark: SparkSession, base: str) -> DataFrame:
     """Report attachments filed by season and company."""
-    return MailboxPlan(spark, base).filed
+    plan = MailboxPlan(spark, base)
+    return with_contents(plan.filed, plan.tables.attachments).select(
+        "message_id", "received_at", "season", "company", "part_index", "filename", "content"
+    )
 
 
 def ledger_text(spark: SparkSession, base: str) -> DataFrame:
@@ -120,7 +124,7 @@ def ledger_text(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_objects(spark: SparkSession, base: str) -> DataFrame:
     """Object keys of a run with their winning (last) write."""
-    return MailboxPlan(spark, base).latest
+    return MailboxPlan(spark, base).latest.select("object_key", "season", "company", "message_id", "content")
 
 
 def overwritten_objects(spark: SparkSession, base: str) -> DataFrame:
@@ -131,7 +135,7 @@ def overwritten_objects(spark: SparkSession, base: str) -> DataFrame:
 def object_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The object store after a run's objects are stored."""
     plan = MailboxPlan(spark, base)
-    return O.upsert_objects(plan.tables.objects, plan.latest)
+    return O.upsert_objects(plan.tables.objects, plan.winners, plan.latest)
 
 
 def object_delete(spark: SparkSession, base: str) -> DataFrame:

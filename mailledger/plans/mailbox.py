@@ -117,28 +117,42 @@ class MailboxPlan:
     # Attachments ------------------------------------------------------------
     @cached_property
     def parts(self) -> DataFrame:
-        return A.report_parts(self.matched)
+        return A.report_parts(Dir.known_senders(self.selected, self.pairs))
+
+    @cached_property
+    def blobs(self) -> DataFrame:
+        return A.blob_facts(self.tables.attachments)
+
+    @cached_property
+    def checked_parts(self) -> DataFrame:
+        return A.check_parts(self.parts, self.blobs)
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return A.decode_parts(self.parts, self.tables.attachments)
+        return A.decode_parts(self.checked_parts, self.tables.attachments)
 
     @cached_property
     def filed(self) -> DataFrame:
-        return A.file_attachments(self.decoded, self.matched, self.season)
+        """Filed attachments without their contents."""
+        return A.file_attachments(self.matched, self.blobs, self.season)
 
     # Objects and bookkeeping -----------------------------------------------
     @cached_property
     def writes(self) -> DataFrame:
+        """Every object write; files without their contents."""
         return O.object_writes(self.texts, self.filed)
 
+    @cached_property
+    def winners(self) -> DataFrame:
+        return O.winning_writes(self.writes)
+
     @cached_property
     def latest(self) -> DataFrame:
-        return O.latest_objects(self.writes)
+        return O.written_objects(self.winners, self.tables.attachments)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return R.reject_rows(self.selected, self.pairs, self.decoded, self.max_days)
+        return R.reject_rows(self.selected, self.pairs, self.checked_parts, self.max_days)
 
     def labels_after_run(self) -> DataFrame:
         """Every message's first-row labels, with UNREAD removed from selected messages."""

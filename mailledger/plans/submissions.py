@@ -155,7 +155,7 @@ def company_season_summary(spark: SparkSession, base: str) -> DataFrame:
         F.countDistinct("message_id").alias("messages"),
     )
     files = plan.filed.groupBy("message_id", "company").agg(
-        F.count(F.lit(1)).alias("_files"), F.sum(F.octet_length("content")).alias("_bytes")
+        F.count(F.lit(1)).alias("_files"), F.sum("size").alias("_bytes")
     )
     members = tagged.select("company", F.col("_season").alias("season"), "message_id").distinct()
     file_totals = members.join(files, ["message_id", "company"]).groupBy("company", "season").agg(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailledger import config
 from mailledger.schemas import SCHEMAS
@@ -43,7 +44,9 @@ class MailTables:
 
     @cached_property
     def attachments(self) -> DataFrame:
-        return self._read(config.ATTACHMENTS)
+        """Fetched blobs; ``blob_row`` is each row's place in the table's files."""
+        place = F.struct("_metadata.file_path", "_metadata.row_index")
+        return self._read(config.ATTACHMENTS).select("*", place.alias("blob_row"))
 
     @cached_property
     def directory(self) -> DataFrame:
