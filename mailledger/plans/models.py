@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from mailledger import config
 from mailledger.functions.dates import DATE_TOKEN
+from mailledger.operators.common import attach
+from mailledger.operators.seasons import season_windows
 from mailledger.plans.mailbox import MailboxPlan
-from mailledger.plans.status import StatusPlan
+from mailledger.plans.status import daily_status, directory_companies
 
 
 def _holdout() -> Column:
@@ -97,15 +99,12 @@ def unknown_sender_company_model(spark: SparkSession, base: str) -> DataFrame:
         "domain", "company",
         (F.coalesce("_addresses", F.lit(0)) + F.coalesce("_mail", F.lit(0)) / F.lit(10.0)).alias("_votes"),
     )
-    totals = votes.groupBy("domain").agg(F.sum("_votes").alias("_total"))
-    scored = unknown.join(votes, "domain").join(totals, "domain").withColumn(
-        "score", F.col("_votes") / F.col("_total")
+    best = votes.groupBy("domain").agg(
+        F.min(F.struct(F.negative("_votes").alias("_rank"), "company")).alias("_best"), F.sum("_votes").alias("_total")
     )
-    best = scored.groupBy("sender", "messages", "domain").agg(
-        F.max_by("company", F.struct("score", F.negative(F.xxhash64("company")), "company")).alias("company"),
-        F.max("score").alias("score"),
+    return unknown.join(best, "domain").select(
+        "sender", "domain", "_best.company", (F.negative("_best._rank") / F.col("_total")).alias("score"), "messages"
     )
-    return best.select("sender", "domain", "company", F.col("score").cast("double").alias("score"), "messages")
 
 
 def notice_text_clusters(spark: SparkSession, base: str) -> DataFrame:
@@ -138,35 +137,36 @@ def notice_text_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def missing_report_forecast(spark: SparkSession, base: str, lookback: int = 14) -> DataFrame:
-    """Companies likely to be silent on the day after the last status day of each season.
+    """Companies likely to be silent on the next day of the running season.
 
-    The estimate is the company's share of silent days among its last
-    ``lookback`` season days; a company is flagged when that share exceeds
-    one half.  ``backtest_accuracy`` is how often the same rule, applied to
-    each earlier day, predicted the following day correctly.
+    The next day follows the local day on which the last message arrived; without a
+    season that holds it there are no rows.  Silence is predicted where the company was
+    silent on more than half of its last ``lookback`` season days.  ``backtest_accuracy``
+    is how often this rule, applied to each earlier day, was right about the day after
+    it; ``always_silent_accuracy`` is how often predicting silence would have been.
     """
-    status = StatusPlan(spark, base).status().select(
+    plan = MailboxPlan(spark, base)
+    arrived = F.to_date(F.from_utc_timestamp("received_at", config.LOCAL_ZONE))
+    today = plan.messages.agg(F.max(arrived).alias("_today"))
+    next_day = F.date_add("_today", 1)
+    running = attach(season_windows(plan.tables.seasons), today).filter(
+        (F.col("start_date") <= next_day) & (F.col("end_date").isNull() | (F.col("end_date") >= next_day))
+    )
+    past = running.select("season", "start_date", F.col("_today").alias("end_date"))
+    status = daily_status(directory_companies(plan.tables.directory), past, plan.ledger).select(
         "company", "season", "day", (F.col("state") == "none").cast("int").alias("silent")
     )
     w = Window.partitionBy("company", "season").orderBy("day")
-    recent = w.rowsBetween(-(lookback - 1), 0)
-    feats = status.select(
-        "*",
-        F.avg("silent").over(recent).alias("silent_share"),
-        F.lead("silent").over(w).alias("_next"),
-        F.row_number().over(w.orderBy(F.col("day").desc())).alias("_from_end"),
-    )
-    backtest = feats.filter(F.col("_next").isNotNull()).groupBy("company", "season").agg(
-        F.avg(((F.col("silent_share") > 0.5).cast("int") == F.col("_next")).cast("double")).alias(
-            "backtest_accuracy"
+    share = F.avg("silent").over(w.rowsBetween(-(lookback - 1), 0))
+    rule = status.withColumn("_share", share).withColumn("_next", F.lead("silent").over(w))
+    right = ((F.col("_share") > 0.5).cast("int") == F.col("_next")).cast("int")
+    return (
+        rule.groupBy("company", "season")
+        .agg(
+            F.date_add(F.max("day"), 1).alias("forecast_day"),
+            F.max_by("_share", "day").alias("silent_share"),
+            F.avg(right).alias("backtest_accuracy"),
+            F.avg("_next").alias("always_silent_accuracy"),
         )
-    )
-    last = feats.filter(F.col("_from_end") == 1)
-    return last.join(backtest, ["company", "season"], "left").select(
-        "company",
-        "season",
-        F.date_add("day", 1).alias("forecast_day"),
-        F.col("silent_share").cast("double").alias("silent_share"),
-        (F.col("silent_share") > 0.5).alias("predicted_missing"),
-        "backtest_accuracy",
+        .withColumn("predicted_missing", F.col("silent_share") > 0.5)
     )

@@ -39,11 +39,16 @@ def resolved_windows(seasons: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def season_days(windows: DataFrame) -> DataFrame:
-    """One row per season and day of its window (none when the window is empty)."""
-    days = F.when(
-        F.col("end_date") >= F.col("start_date"), F.sequence("start_date", "end_date")
-    ).otherwise(F.array().cast("array<date>"))
-    return windows.select("season", F.explode(days).alias("day"))
+    """One row per input row and day of its window (none when the window is empty).
+
+    Windows are cut into years first, so one that ends in a far year makes no long array.
+    """
+    years = windows.filter(F.col("end_date") >= F.col("start_date")).withColumn(
+        "_year", F.explode(F.sequence(F.year("start_date"), F.year("end_date")))
+    )
+    first = F.greatest("start_date", F.make_date("_year", F.lit(1), F.lit(1)))
+    last = F.least("end_date", F.make_date("_year", F.lit(12), F.lit(31)))
+    return years.withColumn("day", F.explode(F.sequence(first, last))).drop("start_date", "end_date", "_year")
 
 
 def day_facts(ledger: DataFrame) -> DataFrame:
@@ -59,21 +64,16 @@ def day_facts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def company_calendar(companies: DataFrame, days: DataFrame) -> DataFrame:
-    """Every company for every season day.
+def company_seasons(companies: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every company with every season's window (a handful a year, attached as one array)."""
+    seasons = windows.agg(F.collect_list(F.struct("season", "start_date", "end_date")).alias("_seasons"))
+    return attach(companies, seasons).select("company", F.inline("_seasons"))
 
-    The season days (a fixed calendar, a few thousand rows) are packed into
-    one array and broadcast, then expanded per company with ``explode``.
-    """
-    calendar = days.agg(F.collect_list(F.struct("season", "day")).alias("_days"))
-    return attach(companies, calendar).select(
-        "company", F.explode("_days").alias("_d")
-    ).select("company", "_d.season", "_d.day")
 
-
-def daily_status(companies: DataFrame, days: DataFrame, ledger: DataFrame) -> DataFrame:
+def daily_status(companies: DataFrame, windows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per company and season day: what the company sent for it, and in how many messages."""
     facts = day_facts(ledger)
-    grid = company_calendar(companies, days)
+    grid = season_days(company_seasons(companies, windows))
     joined = grid.join(facts, ["company", "day"], "left")
     state = (
         F.when(F.col("_report") & F.col("_notice"), F.lit("both"))
@@ -94,11 +94,10 @@ class StatusPlan:
         self.plan = plan or MailboxPlan(spark, base)
         self.ledger = self.plan.ledger
         self.windows = resolved_windows(self.plan.tables.seasons, self.ledger)
-        self.days = season_days(self.windows)
         self.companies = directory_companies(self.plan.tables.directory)
 
     def status(self) -> DataFrame:
-        return daily_status(self.companies, self.days, self.ledger)
+        return daily_status(self.companies, self.windows, self.ledger)
 
 
 def daily_submission_status(spark: SparkSession, base: str) -> DataFrame:
@@ -134,18 +133,13 @@ def missing_submission_days(spark: SparkSession, base: str) -> DataFrame:
 def season_coverage_ratio(spark: SparkSession, base: str) -> DataFrame:
     """Share of each season's days every directory company accounted for."""
     sp = StatusPlan(spark, base)
-    totals = sp.days.groupBy("season").agg(F.count(F.lit(1)).alias("season_days"))
-    seasons = sp.windows.select("season").join(totals, "season", "left").agg(
-        F.collect_list(F.struct("season", "season_days")).alias("_seasons")
-    )
     covered = (
         sp.status()
         .groupBy("company", "season")
         .agg(F.sum(F.when(F.col("state") != "none", 1).otherwise(0)).alias("covered_days"))
     )
-    grid = attach(sp.companies, seasons).select("company", F.explode("_seasons").alias("_s")).select(
-        "company", "_s.season", "_s.season_days"
-    )
+    days = F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0))
+    grid = company_seasons(sp.companies, sp.windows).withColumn("season_days", days)
     out = grid.join(covered, ["company", "season"], "left").select(
         "company",
         "season",

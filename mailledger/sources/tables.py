@@ -16,22 +16,26 @@ from mailledger import config
 from mailledger.schemas import SCHEMAS
 
 
-def table_path(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}.parquet"
+def table_path(base: str, name: str, form: str = "parquet") -> str:
+    return f"{base.rstrip('/')}/{name}.{form}"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one table; known tables are read with their declared schema."""
+def read_table(spark: SparkSession, base: str, name: str, form: str = "parquet") -> DataFrame:
+    """Scan one table, Parquet or JSON lines; known tables are read with their declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    return reader.format(form).load(table_path(base, name, form))
 
 
 class MailTables:
-    """Lazy handles on the tables of one exported mailbox folder."""
+    """Lazy handles on the tables of one exported mailbox folder.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``message_form`` is ``json`` where the messages were exported as JSON lines.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, message_form: str = "parquet"):
+        self.message_form = message_form
         self.spark = spark
         self.base = base
 
@@ -40,7 +44,7 @@ class MailTables:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return self._read(config.MESSAGES)
+        return read_table(self.spark, self.base, config.MESSAGES, self.message_form)
 
     @cached_property
     def attachments(self) -> DataFrame:

@@ -214,3 +214,76 @@ def ledger(folder: str) -> list[tuple]:
                 rows.append((f["message_id"], f["received_at"], season, f["sent_date"], d,
                              f["sent_time"], company, f["status"]))
     return rows
+
+
+def sorted_rows(rows) -> list[tuple]:
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def windows(seasons, ledger):
+    latest = {}
+    for s in seasons:
+        if s["zona"] == "NORTE_CENTRO":
+            cur = latest.get(s["temporada"])
+            if cur is None or s["published_at"] > cur["published_at"]:
+                latest[s["temporada"]] = s
+    top = max((r[4] for r in ledger if r[4] is not None), default=None)
+    return {k: (v["start_date"], v["end_date"] or top) for k, v in latest.items()}
+
+
+def decode(data):
+    if data is None or not re.fullmatch(r"[A-Za-z0-9_-]*={0,2}", data):
+        return None
+    core_len = len(data.rstrip("="))
+    if core_len % 4 == 1 or (len(data) != core_len and len(data) % 4 != 0):
+        return None
+    return b64url(data.rstrip("="))
+
+
+def _csv(v):
+    text = "" if v is None else str(v)
+    return '"' + text.replace('"', '""') + '"' if any(ch in text for ch in ',"\r\n') else text
+
+
+def ledger_texts(world: dict) -> dict[tuple[str, str], bytes]:
+    """The ledger file of each (message, company)."""
+    texts: dict[tuple[str, str], str] = {}
+    for r in sorted(world["ledger"], key=lambda r: (r[4] is not None, r[4] or dt.date.min)):
+        line = ",".join(_csv(v) for v in (r[3], r[4], r[5], r[6], r[7])) + "\n"
+        texts[r[0], r[6]] = texts.get((r[0], r[6]), "") + line
+    return {pair: text.encode() for pair, text in texts.items()}
+
+
+def filed(world: dict) -> list[tuple]:
+    """(message_id, received_at, company, part_index, filename, content) of every filed attachment."""
+    blobs: dict[tuple[str, str], dict] = {}
+    for b in sorted(world["blobs"], key=lambda b: b["fetched_at"]):
+        blobs[b["message_id"], b["attachment_id"]] = b
+    rows = []
+    for f in world["facts"].values():
+        for email, company in world["pairs"]:
+            if not f["selected"] or f["status"] != "reporte" or email != f["sender"]:
+                continue
+            for index, name, attachment in f["parts"]:
+                content = decode(blobs.get((f["message_id"], attachment), {"data": None})["data"])
+                if content:
+                    rows.append((f["message_id"], f["received_at"], company, index, name, content))
+    return rows
+
+
+def _segment(text: str) -> str:
+    if text in (".", ".."):
+        return text.replace(".", "%2E")
+    return re.sub(r"[%/\\\x00-\x1f\x7f]", lambda m: f"%{ord(m[0]):02X}", text)
+
+
+def object_writes(world: dict) -> dict[str, list[tuple]]:
+    """Per key its writes (received_at, message_id, part_index, company, content), the winner last."""
+    received = {r[0]: r[1] for r in world["ledger"]}
+    writes = [(received[m], m, -1, c, "fechas_envio.txt", text) for (m, c), text in ledger_texts(world).items()]
+    writes += [(at, m, index, c, name, content) for m, at, c, index, name, content in filed(world)]
+    season, keys = current_season(world["seasons"]), {}
+    for at, m, index, company, name, content in sorted(writes, key=lambda w: w[:3]):
+        key = "/".join(["regionNorteCentro", _segment(season), "DescargaCorreos", _segment(company), _segment(name)])
+        keys.setdefault(key, []).append((at, m, index, company, content))
+    return keys

@@ -11,6 +11,7 @@ import os
 import pytest
 
 from mailledger.session import build_session
+from tests import bruteforce as bf
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,13 @@ def folder(request, data_dir) -> str:
 @pytest.fixture(scope="session")
 def small(data_dir) -> str:
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def world(folder):
+    facts = {m: bf.derive(r) for m, r in bf.first_rows(bf.load(folder, "mail_messages")).items()}
+    pairs = bf.directory_pairs(bf.load(folder, "sender_directory"))
+    ledger = bf.ledger(folder)
+    return {"facts": facts, "pairs": pairs, "ledger": ledger, "seasons": bf.load(folder, "fishing_seasons"),
+            "directory": bf.load(folder, "sender_directory"), "blobs": bf.load(folder, "mail_attachments"),
+            "messages": bf.load(folder, "mail_messages")}

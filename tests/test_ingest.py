@@ -86,3 +86,16 @@ def test_cluster_needs_a_shared_folder():
     context = SimpleNamespace(getConf=lambda: nothing, getCheckpointDir=lambda: None, master="spark://host:7077")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(conf=nothing, sparkContext=context))
+
+
+def test_json_messages_and_a_directory_file(spark, small, single, tmp_path):
+    (tmp_path / "base").mkdir()
+    listed = read_table(spark, small, "sender_directory")
+    base = folder_with(small, tmp_path / "base", sender_directory=listed.limit(0))
+    read_table(spark, small, "mail_messages").write.json(f"{base}/mail_messages.json")
+    kept = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    listed.select(F.col("correo").alias("CORREO"), "label_empresa").write.options(**kept).csv(f"{base}/directory.csv")
+    job = MailboxIngest(spark, base, str(tmp_path / "root"), seed_processed=False,
+                        directory_csv=f"{base}/directory.csv", message_form="json")
+    job.run_once()
+    assert outputs(job) == single

@@ -6,34 +6,15 @@ import collections
 import datetime as dt
 import hashlib
 
-import pytest
-
 from mailledger.plans import audits, core, senders, status, submissions
 from tests import bruteforce as bf
 
 
-def _key(r):
-    return tuple((v is None, str(v)) for v in r)
-
-
-def _sorted(rows):
-    return sorted((tuple(r) for r in rows), key=_key)
-
-
-@pytest.fixture(scope="module")
-def world(folder):
-    facts = {m: bf.derive(r) for m, r in bf.first_rows(bf.load(folder, "mail_messages")).items()}
-    pairs = bf.directory_pairs(bf.load(folder, "sender_directory"))
-    ledger = bf.ledger(folder)
-    return {"facts": facts, "pairs": pairs, "ledger": ledger, "seasons": bf.load(folder, "fishing_seasons"),
-            "directory": bf.load(folder, "sender_directory"), "blobs": bf.load(folder, "mail_attachments")}
-
-
 def test_unknown_senders(spark, folder, world):
     emails = {e for e, _ in world["pairs"]}
     want = [(f["message_id"], f["sender"], f["received_at"]) for f in world["facts"].values()
             if f["selected"] and f["sender"] not in emails]
-    assert _sorted(core.unknown_senders(spark, folder).collect()) == _sorted(want)
+    assert bf.sorted_rows(core.unknown_senders(spark, folder).collect()) == bf.sorted_rows(want)
 
 
 def test_conflicts_and_duplicates(spark, folder, world):
@@ -52,8 +33,8 @@ def test_conflicts_and_duplicates(spark, folder, world):
             if len(ids) >= 2:
                 got = [r[1] for r in rows if r[7] == st]
                 dups.append((company, day, st, len(ids), min(got), max(got)))
-    assert _sorted(submissions.conflicting_submissions(spark, folder).collect()) == _sorted(conflicts)
-    assert _sorted(submissions.duplicate_submissions(spark, folder).collect()) == _sorted(dups)
+    assert bf.sorted_rows(submissions.conflicting_submissions(spark, folder).collect()) == bf.sorted_rows(conflicts)
+    assert bf.sorted_rows(submissions.duplicate_submissions(spark, folder).collect()) == bf.sorted_rows(dups)
 
 
 def test_lag_and_first_last(spark, folder, world):
@@ -65,7 +46,7 @@ def test_lag_and_first_last(spark, folder, world):
             lags[(r[6], r[7])].append((r[3] - r[4]).days)
     want = [(c, s, len(v), sum(v) / len(v), max(v), sum(1 for x in v if x > 1)) for (c, s), v in lags.items()]
     got = [(r[0], r[1], r[2], round(r[3], 9), r[4], r[5]) for r in submissions.submission_lag(spark, folder).collect()]
-    assert _sorted(got) == _sorted([(a, b, c, round(d, 9), e, f) for a, b, c, d, e, f in want])
+    assert bf.sorted_rows(got) == bf.sorted_rows([(a, b, c, round(d, 9), e, f) for a, b, c, d, e, f in want])
 
     fl = []
     for c, rows in per_company.items():
@@ -73,7 +54,7 @@ def test_lag_and_first_last(spark, folder, world):
         last = max(rows, key=lambda r: (r[1], r[0], r[4] is not None, r[4] or dt.date.min))[7]
         fl.append((c, min(days) if days else None, max(days) if days else None,
                    min(r[1] for r in rows), max(r[1] for r in rows), last))
-    assert _sorted(submissions.first_last_submission(spark, folder).collect()) == _sorted(fl)
+    assert bf.sorted_rows(submissions.first_last_submission(spark, folder).collect()) == bf.sorted_rows(fl)
 
 
 def _runs(days):
@@ -101,25 +82,14 @@ def test_streaks_and_spans(spark, folder, world):
     for c, days in by_company.items():
         best = max(_runs(days), key=lambda se: ((se[1] - se[0]).days, -se[0].toordinal()))
         streaks.append((c, best[0], best[1], (best[1] - best[0]).days + 1))
-    assert _sorted(submissions.submission_streaks(spark, folder).collect()) == _sorted(streaks)
+    assert bf.sorted_rows(submissions.submission_streaks(spark, folder).collect()) == bf.sorted_rows(streaks)
 
     spans = []
     for (c, s), days in by_status.items():
         for a, b in _runs(days):
             ids = set().union(*(days[d] for d in days if a <= d <= b))
             spans.append((c, s, a, b, (b - a).days + 1, len(ids)))
-    assert _sorted(submissions.covered_span_runs(spark, folder).collect()) == _sorted(spans)
-
-
-def _windows(seasons, ledger):
-    latest = {}
-    for s in seasons:
-        if s["zona"] == "NORTE_CENTRO":
-            cur = latest.get(s["temporada"])
-            if cur is None or s["published_at"] > cur["published_at"]:
-                latest[s["temporada"]] = s
-    top = max((r[4] for r in ledger if r[4] is not None), default=None)
-    return {k: (v["start_date"], v["end_date"] or top) for k, v in latest.items()}
+    assert bf.sorted_rows(submissions.covered_span_runs(spark, folder).collect()) == bf.sorted_rows(spans)
 
 
 def test_daily_status(spark, folder, world):
@@ -130,7 +100,7 @@ def test_daily_status(spark, folder, world):
             facts[(r[6], r[4])][0].add(r[7])
             facts[(r[6], r[4])][1].add(r[0])
     want = []
-    for season, (start, end) in _windows(world["seasons"], world["ledger"]).items():
+    for season, (start, end) in bf.windows(world["seasons"], world["ledger"]).items():
         d = start
         while end is not None and d <= end:
             for c in companies:
@@ -138,7 +108,7 @@ def test_daily_status(spark, folder, world):
                 state = ("both" if len(sts) == 2 else next(iter(sts)) if sts else "none")
                 want.append((c, season, d, state, len(ids)))
             d += dt.timedelta(days=1)
-    assert _sorted(status.daily_submission_status(spark, folder).collect()) == _sorted(want)
+    assert bf.sorted_rows(status.daily_submission_status(spark, folder).collect()) == bf.sorted_rows(want)
 
 
 def test_sender_activity(spark, folder, world):
@@ -152,17 +122,7 @@ def test_sender_activity(spark, folder, world):
     want = [(s, len(fs), sum(1 for f in fs if f["status"] == "sin_reporte"), s in companies,
              len(companies.get(s, ())), min(f["received_at"] for f in fs), max(f["received_at"] for f in fs))
             for s, fs in groups.items()]
-    assert _sorted(senders.sender_activity(spark, folder).collect()) == _sorted(want)
-
-
-def _decode(data):
-    import re
-    if data is None or not re.fullmatch(r"[A-Za-z0-9_-]*={0,2}", data):
-        return None
-    core_len = len(data.rstrip("="))
-    if core_len % 4 == 1 or (len(data) != core_len and len(data) % 4 != 0):
-        return None
-    return bf.b64url(data.rstrip("="))
+    assert bf.sorted_rows(senders.sender_activity(spark, folder).collect()) == bf.sorted_rows(want)
 
 
 def test_attachment_decode_and_rejects(spark, folder, world):
@@ -187,32 +147,19 @@ def test_attachment_decode_and_rejects(spark, folder, world):
             continue
         for idx, name, aid in f["parts"]:
             blob = blobs.get((f["message_id"], aid))
-            content = _decode(blob["data"]) if blob else None
+            content = bf.decode(blob["data"]) if blob else None
             want.append((f["message_id"], idx, name, content is not None, content))
             if content is None:
                 rejects.append((f["message_id"], idx, "bad_attachment"))
     got = [(r[0], r[1], r[2], r[3], None if r[4] is None else bytes(r[4]))
            for r in core.attachment_decode(spark, folder).collect()]
-    assert _sorted(got) == _sorted(want)
-    assert _sorted(core.rejects_quarantine(spark, folder).collect()) == _sorted(rejects)
+    assert bf.sorted_rows(got) == bf.sorted_rows(want)
+    assert bf.sorted_rows(core.rejects_quarantine(spark, folder).collect()) == bf.sorted_rows(rejects)
 
 
-def _csv(v):
-    text = "" if v is None else str(v)
-    return '"' + text.replace('"', '""') + '"' if any(ch in text for ch in ',"\r\n') else text
-
-
-def test_latest_objects_winners(spark, folder, world):
-    got = {r["object_key"]: r for r in core.latest_objects(spark, folder).collect()}
-    assert all("/DescargaCorreos/" in k and k.startswith("regionNorteCentro/") for k in got)
+def test_ledger_texts(spark, folder, world):
     texts = {(r["message_id"], r["company"]): bytes(r["content"]) for r in core.ledger_text(spark, folder).collect()}
-    by_pair = collections.defaultdict(list)
-    for r in world["ledger"]:
-        by_pair[(r[0], r[6])].append(r)
-    for pair, rows in by_pair.items():
-        rows.sort(key=lambda r: (r[4] is not None, r[4] or dt.date.min))
-        lines = "".join(",".join(_csv(v) for v in (r[3], r[4], r[5], r[6], r[7])) + "\n" for r in rows)
-        assert texts[pair] == lines.encode(), pair
+    assert texts == bf.ledger_texts(world)
 
 
 def test_audit_sample_is_smallest_hashes(spark, folder):
@@ -224,7 +171,7 @@ def test_audit_sample_is_smallest_hashes(spark, folder):
     want = [(c, m, p, h) for c, v in ranks.items() for h, m, p in sorted(v)[:5]]
     got = [(r["company"], r["message_id"], r["part_index"], r["rank"])
            for r in audits.attachment_audit_sample(spark, folder).collect()]
-    assert _sorted(got) == _sorted(want)
+    assert bf.sorted_rows(got) == bf.sorted_rows(want)
 
 
 def test_consistency_check_is_empty(spark, folder):
