@@ -48,10 +48,12 @@ def with_contents(rows: DataFrame, blobs: DataFrame) -> DataFrame:
     """Adds the decoded ``content`` of the blob at each row's ``blob_row``, which must be well formed.
 
     ``blob_row`` names one row of the blob table, so copies need no further grouping.  When
-    the rows are few enough to broadcast, contents are not shuffled at all.
+    the rows are few enough to broadcast, contents are not shuffled at all.  Spark may test a
+    caller's condition on ``content`` before the join, so malformed blobs must not fail here.
     """
     found = rows.join(blobs.select(*BLOB_KEY, "blob_row", "data"), [*BLOB_KEY, "blob_row"])
-    return found.select(*rows.columns, decode_base64url(F.col("data")).alias("content"))
+    content = F.when(is_valid_base64url(F.col("data")), decode_base64url(F.col("data")))
+    return found.select(*rows.columns, content.alias("content"))
 
 
 def decode_parts(checked: DataFrame, blobs: DataFrame) -> DataFrame:

@@ -73,3 +73,28 @@ def upsert_objects(store: DataFrame, keys: DataFrame, latest: DataFrame) -> Data
 def delete_objects(store: DataFrame, requests: DataFrame) -> DataFrame:
     """The store without the requested keys; exact key comparison, absent keys are no-ops."""
     return store.join(requests.select("object_key").distinct(), "object_key", "left_anti")
+
+
+def last_events(store: DataFrame, writes: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Per key, the last of its events: stored objects, a run's writes and delete requests.
+
+    ``kind`` is 0 for a stored object, 1 for a write and 2 for a delete; events of one
+    instant count in that order, writes among them by message and part.
+    """
+    stored = store.select("object_key", F.col("last_modified").alias("received_at"), F.lit(0).alias("kind"))
+    deleted = deletes.select("object_key", F.col("requested_at").alias("received_at"), F.lit(2).alias("kind"))
+    written = writes.select(
+        "object_key", "received_at", F.lit(1).alias("kind"), "message_id", "part_index",
+        "content", "attachment_id", "blob_row",
+    )
+    events = written.unionByName(stored, True).unionByName(deleted, True)
+    order = ["received_at", "kind", "message_id", "part_index", "content", "attachment_id", "blob_row"]
+    return events.groupBy("object_key").agg(F.max(F.struct(*order)).alias("e")).select("object_key", "e.*")
+
+
+def objects_after(last: DataFrame, store: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The objects that :func:`last_events` leaves, with the content and time of their last write."""
+    columns = ["object_key", "content", F.col("received_at").alias("written_at")]
+    kept = last.filter("kind = 0").select("object_key", "received_at").join(store, "object_key")
+    written = written_objects(last.filter("kind = 1"), blobs)
+    return kept.select(*columns).unionByName(written.select(*columns))

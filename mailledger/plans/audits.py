@@ -10,8 +10,10 @@ from mailledger.functions.encoding import decode_base64url
 from mailledger.functions.mime import attachment_parts_sql
 from mailledger.operators.attachments import BLOB_KEY, blob_facts
 from mailledger.operators.common import attach
-from mailledger.operators.messages import first_rows
+from mailledger.operators.directory import match_senders
+from mailledger.operators.messages import first_rows, message_facts
 from mailledger.plans.mailbox import MailboxPlan
+from mailledger.session import staged_table
 
 _DAY_MICROS = 86_400_000_000
 
@@ -46,6 +48,26 @@ def mailbox_backlog(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def skipped_mail_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Reports and notices no run picked up, as they were read or moved first, per company of their sender.
+
+    ``covered`` tells whether the company's ledger has the send date all the same.
+    """
+    plan = MailboxPlan(spark, base)
+    keyword_mail = message_facts(plan.messages, required_labels=()).filter("selected").drop("body", "parts")
+    found = staged_table(spark, keyword_mail, "keyword-mail")
+    inbox, unread = [F.coalesce(F.array_contains("labels", x), F.lit(False)) for x in config.REQUIRED_LABELS]
+    ledger = MailboxPlan(spark, base, facts=found.filter(inbox & unread)).ledger
+    days = ledger.select("company", F.col("report_date").alias("sent_date")).distinct().withColumn("_day", F.lit(True))
+    done = plan.tables.processed.select("message_id").distinct()
+    reason = F.when(inbox, "read").when(unread, "moved").otherwise("both")
+    skipped = found.filter(~(inbox & unread)).withColumn("reason", reason).join(done, "message_id", "left_anti")
+    return match_senders(skipped, plan.pairs).join(days, ["company", "sent_date"], "left").select(
+        "message_id", "company", "received_at", "sent_date", "status", "reason",
+        F.col("_day").isNotNull().alias("covered"),
+    )
+
+
 def export_redeliveries(spark: SparkSession, base: str) -> DataFrame:
     """Messages exported more than once and what changed between exports."""
     m = MailboxPlan(spark, base).messages

@@ -20,6 +20,7 @@ from mailledger.operators import objects as O
 from mailledger.operators.attachments import with_contents
 from mailledger.operators.ledger import LEDGER_COLUMNS
 from mailledger.plans.mailbox import MailboxPlan
+from mailledger.session import staged_table
 
 
 def message_first_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -146,6 +147,18 @@ def object_delete(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def object_store_after(plan: MailboxPlan, deletes: DataFrame) -> DataFrame:
+    """The object store under the mailbox's writes and ``deletes`` (object_key, requested_at) over time.
+
+    A delete also removes what ingestion wrote before it, and a later write restores the key.
+    """
+    store = plan.tables.objects
+    last = staged_table(plan.spark, O.last_events(store, plan.writes, deletes), "last-events")
+    return O.objects_after(last, store, plan.tables.attachments).select(
+        "object_key", "content", F.octet_length("content").cast("bigint").alias("size"), "written_at"
+    )
+
+
 def text_object_read(spark: SparkSession, base: str) -> DataFrame:
     """Stored objects read as text, invalid UTF-8 replaced."""
     objects = MailboxPlan(spark, base).tables.objects

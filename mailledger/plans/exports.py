@@ -12,6 +12,8 @@ from mailledger.plans.mailbox import MailboxPlan
 from mailledger.session import scratch_path
 from mailledger.sinks import files
 from mailledger.sinks.ledger_table import merge_into_table, read_ledger_table, write_ledger_table
+from mailledger.sinks.quarantine import read_lines, store_lines
+from mailledger.sources.ledger_files import STORED_COLUMNS, ledger_lines, read_ledger_files
 
 
 def ledger_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
@@ -79,3 +81,13 @@ def object_file_export(spark: SparkSession, base: str) -> DataFrame:
     """Write every stored object to a file at its exact key; report what was written or refused."""
     objects = MailboxPlan(spark, base).tables.objects
     return files.run_export(objects, scratch_path(spark, "objects-export"), scratch_path(spark, "objects-report"))
+
+
+def load_stored_ledgers(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Reads the ledger files below ``root`` into a table at ``path`` and returns the lines that fit.
+
+    The others stay in the table's quarantine, with object key and line number.
+    """
+    lines = ledger_lines(read_ledger_files(spark, root))
+    store_lines(lines, path)
+    return read_lines(lines, path).select(*STORED_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from types import SimpleNamespace
 
@@ -14,6 +15,7 @@ from mailledger.plans.senders import sender_identity_groups
 from mailledger.session import checkpoint_root
 from mailledger.sources.tables import read_table
 from mailledger.streaming.ingest import MailboxIngest, message_stream
+from tests import bruteforce as bf
 
 
 def folder_with(base: str, tmp_path, **tables) -> str:
@@ -99,3 +101,43 @@ def test_json_messages_and_a_directory_file(spark, small, single, tmp_path):
                         directory_csv=f"{base}/directory.csv", message_form="json")
     job.run_once()
     assert outputs(job) == single
+
+
+def without_nulls(value):
+    if isinstance(value, dict):
+        return {k: without_nulls(v) for k, v in value.items() if v is not None}
+    return [without_nulls(v) for v in value] if isinstance(value, list) else value
+
+
+def test_messages_as_the_mail_service_delivers_them(spark, small, single, tmp_path):
+    (tmp_path / "base").mkdir()
+    base = folder_with(small, tmp_path / "base", mail_messages=read_table(spark, small, "mail_messages").limit(0))
+    lines = []
+    for m in bf.load(small, "mail_messages"):
+        record = {"payload": m["payload"], "labelIds": m["labels"], "added": {"by": "test"}, "id": m["message_id"],
+                  "internalDate": str(round(m["received_at"].timestamp() * 1000)),
+                  "exportedAt": m["exported_at"].isoformat(timespec="microseconds") + "Z"}
+        lines.append(json.dumps(without_nulls(record), ensure_ascii=False))
+    # Made up for the test: a record cut off halfway, one without an id, an empty line.
+    broken = [lines[0][: len(lines[0]) // 2], '{"threadId": "1"}']
+    (tmp_path / "records.json").write_text("\n".join([broken[0], *lines, "", broken[1]]), encoding="utf-8")
+    job = MailboxIngest(spark, base, str(tmp_path / "root"), seed_processed=False,
+                        message_records=str(tmp_path / "records.json"))
+    job.run_once()
+    assert outputs(job) == single
+    assert sorted(r.record for r in job.unreadable().collect()) == sorted(broken)
+
+
+def test_replay_after_the_directory_is_corrected(spark, small, single, tmp_path):
+    corrected = read_table(spark, small, "sender_directory")
+    lost = sorted({r.correo for r in corrected.collect() if r.correo and r.label_empresa})[::2]
+    (tmp_path / "old").mkdir()
+    old = folder_with(small, tmp_path / "old", sender_directory=corrected.filter(~F.col("correo").isin(lost)))
+    job = MailboxIngest(spark, old, str(tmp_path / "root"), seed_processed=False)
+    before = job.run_once().count()
+    assert outputs(job) != single
+    recovered = job.replay_unknown(corrected).count()
+    assert recovered > 0 and before + recovered == len(single["ledger"])
+    assert outputs(job) == single
+    assert job.replay_unknown(corrected).count() == 0
+    assert outputs(job) == single
