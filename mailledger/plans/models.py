@@ -20,7 +20,7 @@ from mailledger.functions.dates import DATE_TOKEN
 from mailledger.operators.common import attach
 from mailledger.operators.seasons import season_windows
 from mailledger.plans.mailbox import MailboxPlan
-from mailledger.plans.status import daily_status, directory_companies
+from mailledger.plans.status import daily_status, day_facts, directory_companies
 
 
 def _holdout() -> Column:
@@ -153,7 +153,7 @@ def missing_report_forecast(spark: SparkSession, base: str, lookback: int = 14)
         (F.col("start_date") <= next_day) & (F.col("end_date").isNull() | (F.col("end_date") >= next_day))
     )
     past = running.select("season", "start_date", F.col("_today").alias("end_date"))
-    status = daily_status(directory_companies(plan.tables.directory), past, plan.ledger).select(
+    status = daily_status(directory_companies(plan.tables.directory), past, day_facts(plan.ledger)).select(
         "company", "season", "day", (F.col("state") == "none").cast("int").alias("silent")
     )
     w = Window.partitionBy("company", "season").orderBy("day")

@@ -29,9 +29,9 @@ def directory_companies(directory: DataFrame) -> DataFrame:
     return directory.filter(filled).select(F.col("label_empresa").alias("company")).distinct()
 
 
-def resolved_windows(seasons: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Season windows with open ends closed at the latest non-NULL covered day."""
-    latest = ledger.agg(F.max("report_date").alias("_latest"))
+def resolved_windows(seasons: DataFrame, rows: DataFrame, day: str = "report_date") -> DataFrame:
+    """Season windows with open ends closed at the latest non-NULL covered ``day`` of ``rows``."""
+    latest = rows.agg(F.max(day).alias("_latest"))
     return (
         attach(season_windows(seasons), latest)
         .select("season", "start_date", F.coalesce("end_date", "_latest").alias("end_date"))
@@ -70,9 +70,11 @@ def company_seasons(companies: DataFrame, windows: DataFrame) -> DataFrame:
     return attach(companies, seasons).select("company", F.inline("_seasons"))
 
 
-def daily_status(companies: DataFrame, windows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per company and season day: what the company sent for it, and in how many messages."""
-    facts = day_facts(ledger)
+def daily_status(companies: DataFrame, windows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per company and season day: what the company sent for it, and in how many messages.
+
+    ``facts`` are those of :func:`day_facts`.
+    """
     grid = season_days(company_seasons(companies, windows))
     joined = grid.join(facts, ["company", "day"], "left")
     state = (
@@ -97,7 +99,7 @@ class StatusPlan:
         self.companies = directory_companies(self.plan.tables.directory)
 
     def status(self) -> DataFrame:
-        return daily_status(self.companies, self.windows, self.ledger)
+        return daily_status(self.companies, self.windows, day_facts(self.ledger))
 
 
 def daily_submission_status(spark: SparkSession, base: str) -> DataFrame:
