@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from types import SimpleNamespace
@@ -161,3 +162,18 @@ def test_reports_are_current_after_every_batch(spark, small, tmp_path):
             assert bf.sorted_rows(job.report(name).collect()) == bf.sorted_rows(want.collect())
         sizes.append(job.ledger().count())
     assert 0 < sizes[2] < sizes[1]
+
+
+def test_deletes_on_the_ingested_store(spark, small, tmp_path):
+    job = MailboxIngest(spark, small, str(tmp_path), seed_processed=False)
+    job.run_once()
+    before = {r.object_key: r for r in job.object_store().collect()}
+    last = {r.object_key: r.at for r in job.read("objects").groupBy("object_key").agg(F.max("received_at").alias("at")).collect()}
+    initial = next(k for k in before if k not in last)
+    gone, restored = sorted(last)[:2]
+    # Requests made up for the test: one at the instant of the last write, one before it, one for an untouched object.
+    requests = [(gone, last[gone]), (gone, last[gone]), (restored, last[restored] - dt.timedelta(seconds=1)),
+                (initial, dt.datetime(2020, 1, 1)), ("absent", dt.datetime(2020, 1, 1))]
+    job.delete_objects(spark.createDataFrame(requests, "object_key string, requested_at timestamp"))
+    after = {r.object_key: r for r in job.object_store().collect()}
+    assert after == {k: r for k, r in before.items() if k not in (gone, initial)}
