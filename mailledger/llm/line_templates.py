@@ -1,13 +1,17 @@
 """Drops lines whose template recurs across documents, by a log-template tree.
 
-A line's leaf in the tree is its number of words and its first words, where a word
-with a digit counts as a variable.  Within a leaf, a word that enough documents
-have at its place is constant and any other variable; the line with its variable
-words masked is its template.  Lines are dropped, in every document, if enough
-documents have their template and most of it is constant.
+A line's leaf in the tree is its number of words and its first words, all of them in
+a short line, where a word with a digit counts as a variable.  Within a leaf, a word
+that enough documents have at its place is constant and any other variable; the line
+with its variable words masked is its template.  Lines are dropped, in every document,
+if enough documents have their template and it says enough:
+
+* of its words without a digit, few vary, or prose that begins alike would go;
+* numbers, dates and the like may be up to half of it.  Signs don't count here, so rows
+  of numbers between bars stay.
 
 Documents with the same text count as one, so copies don't make their lines recur.
-Words stand between single blanks; lines of fewer than ``depth`` words stay.  A null text stays null; a text may become
+Words stand between single blanks; blank lines stay.  A null text stays null; a text may become
 empty.  Everything is DataFrame work; only lines of recurring leaves are looked at
 word by word, and equal ones only once.
 """
@@ -20,6 +24,9 @@ from pyspark.sql import functions as F
 from mailledger.session import staged_table
 
 VARIABLE = "<*>"
+#: Share of a template's words and numbers that are constant words, at least.
+WORDED = 0.5
+_LETTER = r"[\p{L}\p{M}\p{N}]"
 
 
 def _masked(line: Column) -> Column:
@@ -34,7 +41,7 @@ def recurring_lines(docs: DataFrame, text: str, documents: int, constant: float,
         docs.select(F.xxhash64(text).alias("_text"), F.length(text).alias("_length"), F.posexplode(F.split(text, "\n")).alias("_line", "line"))
         .withColumn("line", F.trim("line"))
         .withColumn("blanks", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))))
-        .where(F.col("blanks") >= depth - 1)
+        .where("line <> ''")
         .withColumn("leaf", F.xxhash64("blanks", _masked(F.substring_index("line", " ", depth))))
     )
     leaves = lines.select("leaf", "_text").distinct().groupBy("leaf").count().where(F.col("count") >= documents).select("leaf")
@@ -45,15 +52,18 @@ def recurring_lines(docs: DataFrame, text: str, documents: int, constant: float,
     distinct = staged_table(spark, distinct.withColumn("key", F.xxhash64("masked")), "leaf-distinct")
     words = distinct.select("leaf", "key", "n", F.posexplode(F.split("masked", " ")).alias("at", "word"))
     common = words.groupBy("leaf", "at", "word").agg(F.sum("n").alias("n")).where((F.col("n") >= documents) & (F.col("word") != VARIABLE))
-    common = staged_table(spark, common.drop("n"), "leaf-words")
+    common = staged_table(spark, common.select("leaf", "at", "word", F.col("word").rlike(_LETTER).alias("spelled")), "leaf-words")
     templates = (
         words.drop("n")
         .join(common, ["leaf", "at", "word"])
         .groupBy("leaf", "key")
-        .agg(F.count("*").alias("constant"), F.xxhash64(F.array_sort(F.collect_list(F.struct("at", "word")))).alias("template"))
+        .agg(F.count("*").alias("constant"), F.count_if("spelled").alias("spelled"), F.xxhash64(F.array_sort(F.collect_list(F.struct("at", "word")))).alias("template"))
     )
-    sized = distinct.select("leaf", "key", F.size(F.split("masked", " ")).alias("size"))
-    templates = templates.join(sized, ["leaf", "key"]).where(F.col("constant") >= constant * F.col("size")).select("leaf", "key", "template")
+    size, plain = F.size(F.split("masked", " ")), F.size(F.array_remove(F.split("masked", " "), VARIABLE))
+    spelled = F.regexp_count("masked", F.lit(rf"(?<![^ ])(?:(?!{_LETTER})[^ ])*+{_LETTER}"))
+    sized = distinct.select("leaf", "key", plain.alias("plain"), (spelled + size - plain).alias("said"))
+    telling = (F.col("constant") >= constant * F.col("plain")) & (F.col("spelled") >= WORDED * F.col("said"))
+    templates = templates.join(sized, ["leaf", "key"]).where(telling).select("leaf", "key", "template")
     templates = staged_table(spark, templates, "line-templates")
 
     own = lines.withColumn("key", F.xxhash64("masked")).join(templates, ["leaf", "key"]).select("_text", "_length", "_line", "leaf", "template")
@@ -63,8 +73,12 @@ def recurring_lines(docs: DataFrame, text: str, documents: int, constant: float,
     return own.join(often, ["leaf", "template"], "left_semi").select("_text", "_length", "_line")
 
 
-def drop_recurring_lines(docs: DataFrame, text: str = "text", documents: int = 3, constant: float = 0.8, depth: int = 5) -> DataFrame:
-    """``docs`` with recurring lines taken out of ``text``, and ``dropped_lines``, their number."""
+def drop_recurring_lines(docs: DataFrame, text: str = "text", documents: int = 3, constant: float = 0.8, depth: int = 2) -> DataFrame:
+    """``docs`` with recurring lines taken out of ``text``, and ``dropped_lines``, their number.
+
+    A template is one of at least ``documents`` distinct texts; ``constant`` is the least share of
+    its words without a digit that don't vary, and ``depth`` the number of first words in the tree.
+    """
     found = recurring_lines(docs, text, documents, constant, depth).groupBy("_text", "_length").agg(F.collect_set("_line").alias("_dropped"))
     found = staged_table(docs.sparkSession, found, "dropped-lines").withColumnsRenamed({"_text": "_of", "_length": "_size"})
     # A merge join at every size: the table of dropped lines grows with the texts, so it is never broadcast.
