@@ -78,9 +78,11 @@ class Index:
 
     def visits(self, unit: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows and the lists they visit: their own, and later ones whose border is within ``reach``."""
-        size = (self.lists**2).sum(axis=1)
-        apart = np.sqrt(np.maximum(size[:, None] + size - 2 * self.lists @ self.lists.T, 1e-12))
-        far = size - 2 * unit @ self.lists.T
+        # In double precision, as centres of a dense cluster are close to each other.
+        lists = self.lists.astype(np.float64)
+        size = (lists**2).sum(axis=1)
+        apart = np.sqrt(np.maximum(size[:, None] + size - 2 * lists @ lists.T, 1e-12))
+        far = size - 2 * unit @ lists.T
         own = np.argmin(far, axis=1)
         border = (far - far[np.arange(len(unit)), own][:, None]) / (2 * apart[own])
         return np.nonzero((border <= reach) & (np.arange(len(size)) >= own[:, None]))
@@ -140,7 +142,7 @@ def _links(classes: DataFrame, width: int, least: float, reach: float) -> DataFr
         """The lists to visit, the own one first."""
         out = []
         for k in range(0, len(vectors), 2048):
-            unit = _matrix(vectors.slice(k, 2048), width).astype(np.float32)
+            unit = _matrix(vectors.slice(k, 2048), width)
             rows, lists = fitted.value.visits(unit, reach * np.sqrt(2 - 2 * least))
             out += np.split(lists.astype(np.int32), np.searchsorted(rows, np.arange(1, len(unit))))
         return pa.array(out, pa.list_(pa.int32()))
@@ -178,15 +180,15 @@ def _links(classes: DataFrame, width: int, least: float, reach: float) -> DataFr
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.9, reach: float = 0.5
+    vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.9, reach: float = 1.0
 ) -> DataFrame:
     """A row per vector: its id, ``n_links`` (others with a cosine of ``least`` or more), ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id reachable by links; ``kept`` marks the vector
     that has it.  ``reach`` says how near a list's border must be to a vector, as a
-    share of the distance at which vectors still link.  At 1 no link can be lost; in
-    many dimensions a neighbour hardly ever lies straight across the border, so half
-    of it finds practically all at a fraction of the visits.
+    share of the distance at which vectors still link.  At 1 no link can be lost.  Less
+    saves visits, but loses links in dense clusters that vary in few directions, where
+    neighbours do lie straight across the border.
     """
     spark = vectors.sparkSession
     ship_package(spark)

@@ -92,3 +92,12 @@ def test_near_duplicate_vectors(spark):
     found = embeddings.near_duplicate_vectors(table).collect()
     assert sorted((10**6 if r.vec_id is None else r.vec_id, r.n_links, r.component_id) for r in found) == sorted(want)
     assert embeddings.near_duplicate_vectors(table.limit(0)).collect() == []
+
+
+def test_links_in_a_dense_cluster_of_few_directions(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=16) + 1.5 * rng.normal(size=(3000, 3)) @ rng.normal(size=(3, 16))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(table).collect()}
+    assert [found[k] for k in range(len(vectors))] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
