@@ -61,8 +61,13 @@ def _suspects(words: Words) -> np.ndarray:
         while at >= 0:
             places.append(at)
             at = data.find(name, at + 1)
-    other = np.flatnonzero(np.concatenate(([True], ~_HEX_DIGIT[words.data], [True])))
-    places += other[:-1][np.diff(other) > 24].tolist()
+    # A run ends at every other character and at the borders between texts.
+    cut = np.zeros(len(words.data) + 1, dtype=bool)
+    cut[words.bounds] = True
+    cut[:-1] |= ~_HEX_DIGIT[words.data]
+    cut[1:] |= ~_HEX_DIGIT[words.data]
+    cuts = np.flatnonzero(cut)
+    places += cuts[:-1][np.diff(cuts) >= 24].tolist()
     return np.unique(np.searchsorted(words.bounds, places, side="right") - 1).astype(np.int64)
 
 
@@ -85,8 +90,11 @@ def _features(words: Words) -> Features:
     look = np.minimum(16 * mixed // np.maximum(np.diff(words.first), 1), 15)[text_of].astype(np.uint64)
     hashes = words.word_hashes()
     ends = words.hashes(np.maximum(end - 1, start), end)
-    before = lambda x: np.concatenate((x[:1], x[:-1]))
-    after = lambda x: np.concatenate((x[1:], x[-1:]))
+    # Words of the texts before and after don't count, so a text's tags don't depend on its neighbours.
+    first = _chain_starts(words)
+    last = np.append(first[1:], True)[: len(first)]
+    before = lambda x: np.where(first, np.uint64(0), np.concatenate((x[:1], x[:-1])))
+    after = lambda x: np.where(last, np.uint64(0), np.concatenate((x[1:], x[-1:])))
     values = [hashes, before(hashes), after(hashes), before(before(hashes)), shape, before(shape), after(shape)]
     values += [length.astype(np.uint64), np.minimum(changes, 15).astype(np.uint64), mix.astype(np.uint64), ends, shape * np.uint64(16) + look]
     return Features([slots(x, k) for k, x in enumerate(values)])
