@@ -17,10 +17,11 @@ from mailledger.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops texts without a language, and those of which no language has half of the words."""
+    """Drops texts without a language; texts in several stay.  Without any label to learn from, all stay."""
     model = language.learn_languages(docs)
-    kept = language.with_language(docs, model).where("lang_pred <> 'und' and score >= 0.5")
-    return kept.select(docs.columns)
+    if model is None:
+        return docs
+    return language.with_language(docs, model).where("lang_pred <> 'und'").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

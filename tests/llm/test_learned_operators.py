@@ -6,7 +6,9 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mailledger.llm import embeddings, language, toxicity
 from mailledger.llm.crf import Chain
 
@@ -49,6 +51,16 @@ def test_language(spark):
     assert {r.lang_pred for r in language.with_language(docs, None).collect()} == {"und"}
 
 
+def test_texts_in_several_languages_are_kept(spark):
+    rows = [(k, invented(k % 3, k, 50), "abc"[k % 3]) for k in range(60)]
+    rows += [(100, " ".join(invented(k, 700, 40) for k in range(3)), None), (101, "12 34", None), (102, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(60), 100}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == len(rows)
+
+
 def test_maximal_segments():
     rng = np.random.default_rng(1)
     for _ in range(200):
