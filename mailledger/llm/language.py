@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailledger.llm.crf import Chain, Features, slots
+from mailledger.llm.samples import distinct_texts
 from mailledger.llm.words import LETTER_OR_DIGIT, Words, chunks
 from mailledger.session import ship_package
 
@@ -104,17 +105,14 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     """A model of the languages in ``lang``; None if no row has both a label and a text."""
     ship_package(labelled.sparkSession)
     own = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    counts = {row["lang"]: row["count"] for row in own.groupBy("lang").count().collect()}
-    languages = sorted(counts)
+    languages = sorted(row["lang"] for row in own.select("lang").distinct().collect())
     if not languages:
         return None
     lexicon = _lexicon(own, languages)
-    # Each language gives the same number of documents, chosen by a hash of the text.
-    each = max(1, SAMPLE // len(languages))
-    share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, each / counts[k]))]), F.col("lang"))
-    sample = own.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * SAMPLE).toArrow()
+    # Each language gives the same number of distinct documents, chosen by a hash of the text.
+    sample = distinct_texts(own.withColumnRenamed("lang", "label"), max(1, SAMPLE // len(languages))).toArrow()
     code = {language: k for k, language in enumerate(languages)}
-    labels = np.array([code[x] for x in sample["lang"].to_pylist()], dtype=np.int64)
+    labels = np.array([code[x] for x in sample["label"].to_pylist()], dtype=np.int64)
     passages, labels = _mixed_passages(sample["text"].to_pylist(), labels)
     words = Words(passages, LETTER_OR_DIGIT, lower=True)
     chain = Chain(len(languages))

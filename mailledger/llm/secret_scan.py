@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailledger.llm.crf import Chain, Features, slots
+from mailledger.llm.samples import distinct_texts
 from mailledger.llm.words import Words, byte_class, chunks
 from mailledger.session import ship_package
 
@@ -131,9 +132,8 @@ def _with_made_up_secrets(texts: list[str], seed: int = 42) -> tuple[pa.Array, n
 def learn_secrets(docs: DataFrame, text: str = "text") -> Chain:
     """A field fitted on a sample of the texts, with made-up secrets in them."""
     ship_package(docs.sparkSession)
-    own = docs.select(F.col(text).alias("text")).where("text is not null")
-    share = min(1.0, SAMPLE / max(1, own.count()))
-    sample = own.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * SAMPLE).toArrow()["text"].to_pylist()
+    own = docs.select(F.col(text).alias("text"), F.lit(0).alias("label")).where("text is not null")
+    sample = distinct_texts(own, SAMPLE).toArrow()["text"].to_pylist()
     # Texts with secrets of their own would teach that those are none.
     texts, tags = _with_made_up_secrets([x for x in sample if not known_secrets(x)])
     chain, words = Chain(3), Words(texts)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailledger.llm.samples import distinct_texts
 from mailledger.llm.words import LETTER_OR_DIGIT, Words, chunks
 from mailledger.session import ship_package
 
@@ -149,8 +150,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     tables = np.stack([toxic, clean], axis=1).astype(np.float32)
     model = ToxicityModel(tables[:size], tables[size:], float(toxic[:size].sum() / max(clean[:size].sum(), 1)))
 
-    share = min(1.0, SAMPLE / max(1, own.count()))
-    sample = own.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * SAMPLE).toArrow()
+    sample = distinct_texts(own, SAMPLE // 2).toArrow()
     truth = sample["label"].to_numpy()
     if len(set(truth.tolist())) < 2:
         model.slope, model.offset = 0.0, 30.0 if len(truth) and truth[0] else -30.0
@@ -164,6 +164,9 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     model.scale = float(np.exp(np.mean(model.rate * best[usual] - np.log(length[usual])) - np.euler_gamma))
     evidence = np.array([model.evidence(*x) for x in found])
     model.slope, model.offset = _fit_curve(evidence, truth)
+    # The sample has about as many texts of either label; the curve is moved to the labels' true rates.
+    rows = {row["label"]: row["count"] for row in own.groupBy("label").count().collect()}
+    model.offset += float(np.log(rows[1] / rows[0]) - np.log(truth.sum() / usual.sum()))
     return model
 
 

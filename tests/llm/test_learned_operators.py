@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from mailledger.llm import embeddings, language, toxicity
 from mailledger.llm.crf import Chain
+from mailledger.llm.samples import distinct_texts
 
 
 @pytest.mark.parametrize("size", [1, 2, 6])
@@ -85,6 +86,21 @@ def test_toxicity(spark):
     assert {r.toxicity < 0.5 for r in toxicity.with_toxicity(docs, toxicity.learn_toxicity(docs.limit(0))).collect()} == {True}
 
 
+def test_rare_label_among_many_texts(spark, monkeypatch):
+    # "grumok" stands for an insult; it is made up.
+    monkeypatch.setattr(toxicity, "SAMPLE", 60)
+    text = lambda k: invented(0, k, 20) + (" grumok grumok grumok " if k % 500 == 0 else " ") + invented(0, k + 9000, 20)
+    docs = spark.createDataFrame([(k, text(k), int(k % 500 == 0)) for k in range(3000)], "doc_id int, text string, toxic int")
+    found = toxicity.with_toxicity(docs, toxicity.learn_toxicity(docs)).collect()
+    assert min(r.toxicity for r in found if r.toxic) > max(r.toxicity for r in found if not r.toxic)
+
+
+def test_samples_have_every_label_and_count_copies_once(spark):
+    rows = [("copy", "a")] * 3000 + [(f"text {k}", "a") for k in range(2000)] + [("rare", "b"), ("rare", "b")]
+    found = [tuple(r) for r in distinct_texts(spark.createDataFrame(rows, "text string, label string"), 50).collect()]
+    assert len(set(found)) == len(found) == 51 and ("rare", "b") in found
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 24))
