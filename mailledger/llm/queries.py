@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailledger.llm import decontamination, embeddings, language, line_templates, mixing, personal_data, secret_scan, sharding, simhash, toxicity
+from mailledger.llm import decontamination, divergence, embeddings, language, line_templates, mixing, personal_data, secret_scan, sharding, simhash, toxicity
 from mailledger.session import use_job_settings
 from mailledger.sources.tables import read_table
 
@@ -109,3 +109,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     found = secret_scan.with_secrets(docs, secret_scan.learn_secrets(docs))
     return found.select("doc_id", *_span_digests(F.col("secrets"), list(secret_scan.KINDS), "start kind"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each apart."""
+    return divergence.source_divergence(_read(spark, folder, "documents"))
