@@ -3,22 +3,28 @@
 1. Equal vectors collapse to one that counts as many.
 2. A bounded sample gives centroids for coarse lists, and codebooks for the parts of
    what is left after a vector's centroid is taken off.  Every vector is indexed.
-3. A vector visits the lists that can hold a neighbour: those whose border with its
-   own list is near enough.
-4. In a list, tables of distances between a vector's parts and the codebooks give
+3. A bounded number of vectors of each list is compared with all others, in blocks.  This
+   tells how far across the borders of that list neighbours lie.
+4. A vector visits the lists that can hold a neighbour: those whose border with its
+   own list is as near as that.
+5. In a list, tables of distances between a vector's parts and the codebooks give
    its distance to every coded vector.  As each code's own error is stored, this
    bounds the true distance from below, and only pairs that may be near go on.
-5. The exact cosine, in double precision, decides.
+6. The exact cosine, in double precision, decides.
 
 A list's pairs are split among tasks of bounded size.  Tasks return counts of links and
 the edges of a spanning forest, never all pairs, so large groups stay small.
 
-Vectors that are null, zero, of another length than most, or hold null or non-finite
-components link with nothing.  Rows may repeat; null ids don't count for the smallest.
+Vectors link with others of their length only.  Lengths that few vectors have are compared
+in full, others have an index each.
+
+Vectors that are null, zero or hold null or non-finite components link with nothing.
+Rows may repeat; null ids don't count for the smallest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +35,16 @@ from pyspark.sql import functions as F
 from mailledger.llm.components import connected_components
 from mailledger.session import ship_package, staged_table
 
-#: Distinct vectors the index is fitted on, at most; every vector is then indexed.
-SAMPLE = 16_384
-#: Vectors in a list, about, up to the number of lists that the sample can tell apart.
-LIST_SIZE, MOST_LISTS = 256, 1024
+#: Vectors in a list, about, up to a number of lists that a task can hold.
+LIST_SIZE, MOST_LISTS = 256, 4096
+#: Distinct vectors for each list that the index is fitted on; every vector is then indexed.
+FITTED = 16
+#: Vectors of a list whose neighbours are looked up in full.
+ASKED = 8
+#: Neighbours across borders that tell a list's reach; with fewer, those of all lists do, but for the farthest few.
+TELLING, COVERED = 50, 0.995
+#: Steps in which reaches are measured, up to the distance at which vectors still link, and steps added.
+STEPS, SPARE = 64, 8
 #: Vectors that a task compares with each other, at most about.
 PART = 2048
 #: Codewords of a part of the residual, and components in a part.
@@ -63,29 +75,36 @@ class Index:
 
     lists: np.ndarray
     books: list[np.ndarray]
+    #: How near a border must be to a vector of each list, for the vector to visit the list behind it.
+    reach: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, seed: int = 42) -> Index:
         centres = _centres(sample, lists, seed)
         residual = sample - centres[_nearest(sample, centres)]
         width = sample.shape[1]
-        return cls(centres, [_centres(residual[:, k : k + PART_WIDTH], CODES, seed + 1 + k) for k in range(0, width, PART_WIDTH)])
+        books = [_centres(residual[:, k : k + PART_WIDTH], CODES, seed + 1 + k) for k in range(0, width, PART_WIDTH)]
+        return cls(centres, books, np.full(len(centres), np.inf))
 
     def codes(self, residual: np.ndarray) -> np.ndarray:
         """One codeword per part, for each residual."""
         parts = range(0, residual.shape[1], PART_WIDTH)
         return np.stack([_nearest(residual[:, k : k + PART_WIDTH], book) for k, book in zip(parts, self.books, strict=True)], axis=1)
 
-    def visits(self, unit: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and the lists they visit: their own, and later ones whose border is within ``reach``."""
+    def borders(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list, and its distances from the borders with all lists."""
         # In double precision, as centres of a dense cluster are close to each other.
         lists = self.lists.astype(np.float64)
         size = (lists**2).sum(axis=1)
         apart = np.sqrt(np.maximum(size[:, None] + size - 2 * lists @ lists.T, 1e-12))
         far = size - 2 * unit @ lists.T
         own = np.argmin(far, axis=1)
-        border = (far - far[np.arange(len(unit)), own][:, None]) / (2 * apart[own])
-        return np.nonzero((border <= reach) & (np.arange(len(size)) >= own[:, None]))
+        return own, (far - far[np.arange(len(unit)), own][:, None]) / (2 * apart[own])
+
+    def visits(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and the lists they visit: their own, and later ones whose border is within reach."""
+        own, border = self.borders(unit)
+        return np.nonzero((border <= self.reach[own][:, None]) & (np.arange(len(self.lists)) >= own[:, None]))
 
     def near_pairs(self, centre: int, seekers: np.ndarray, members: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (seeker, member) with a cosine of at least ``least``; ``members`` are in the list of ``centre``."""
@@ -130,12 +149,55 @@ def _first_of(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
             label = label[label]
 
 
-def _links(classes: DataFrame, width: int, least: float, reach: float) -> DataFrame:
+def _measured_reach(classes: DataFrame, index: Index, asked: np.ndarray, width: int, least: float) -> np.ndarray:
+    """Per list, how near a border must be for a vector to visit the list behind it.
+
+    The ``asked`` vectors are compared with all.  Each neighbour in another list asks for a reach,
+    and a list has the farthest that its neighbours ask for, with some steps to spare.
+    """
+    link = np.sqrt(2 - 2 * least)
+    known = classes.sparkSession.sparkContext.broadcast((index, asked, *index.borders(asked)))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, asked, asked_own, asked_border = known.value
+        found = np.zeros((len(index.lists), STEPS + 1), dtype=np.int64)
+        for batch in batches:
+            for k in range(0, len(batch), 1024):
+                unit = _matrix(batch["vector"].slice(k, 1024), width)
+                a, b = np.nonzero(unit @ asked.T >= least)
+                near = np.unique(a)
+                own, border = np.zeros(len(unit), np.int64), np.zeros((len(unit), len(index.lists)))
+                own[near], border[near] = index.borders(unit[near])
+                # The vector of the earlier list visits the later one.
+                first = own[a] < asked_own[b]
+                needed = np.where(first, border[a, asked_own[b]], asked_border[b, own[a]]) / link
+                across = own[a] != asked_own[b]
+                np.add.at(found, (np.where(first, own[a], asked_own[b])[across], np.clip(needed[across] * STEPS, 0, STEPS).astype(np.int64)), 1)
+        at, step = np.nonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(step), pa.array(found[at, step])], ["list", "step", "n"])
+
+    # At most a row per list and step.
+    steps = classes.select("vector").mapInArrow(measure, "list bigint, step bigint, n bigint").groupBy("list", "step").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros((len(index.lists), STEPS + 1))
+    found[steps["list"].to_numpy(), steps["step"].to_numpy()] = steps["n"].to_numpy()
+    farthest = (np.arange(STEPS + 1) * (found > 0)).max(axis=1)
+    usual = np.searchsorted(np.cumsum(found.sum(axis=0)), COVERED * found.sum())
+    farthest = np.where(found.sum(axis=1) < TELLING, np.maximum(farthest, usual), farthest)
+    return np.minimum(farthest + 1 + SPARE, STEPS) / STEPS * link
+
+
+def _links(classes: DataFrame, width: int, least: float) -> DataFrame:
     """``(key, links, other)``: links found in one task to a vector, and a vector it is connected with."""
     spark = classes.sparkSession
-    sample = classes.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).select("vector").toArrow()
     lists = int(np.clip(classes.count() // LIST_SIZE, 1, MOST_LISTS))
-    fitted = spark.sparkContext.broadcast(Index.fit(_matrix(sample["vector"], width).astype(np.float32), lists))
+    sample = classes.orderBy(F.xxhash64("key"), "key").limit(FITTED * max(lists, LIST_SIZE)).select("vector").toArrow()
+    sample = _matrix(sample["vector"], width)
+    index = Index.fit(sample.astype(np.float32), lists)
+    own = index.borders(sample)[0]
+    order = np.argsort(own, kind="stable")
+    place = np.arange(len(own)) - np.searchsorted(own[order], own[order])
+    index.reach = _measured_reach(classes, index, sample[order[place < ASKED]], width, least)
+    fitted = spark.sparkContext.broadcast(index)
 
     @F.arrow_udf("array<int>")
     def visited(vectors: pa.Array) -> pa.Array:
@@ -143,7 +205,7 @@ def _links(classes: DataFrame, width: int, least: float, reach: float) -> DataFr
         out = []
         for k in range(0, len(vectors), 2048):
             unit = _matrix(vectors.slice(k, 2048), width)
-            rows, lists = fitted.value.visits(unit, reach * np.sqrt(2 - 2 * least))
+            rows, lists = fitted.value.visits(unit)
             out += np.split(lists.astype(np.int32), np.searchsorted(rows, np.arange(1, len(unit))))
         return pa.array(out, pa.list_(pa.int32()))
 
@@ -179,38 +241,48 @@ def _links(classes: DataFrame, width: int, least: float, reach: float) -> DataFr
     return seekers.unionByName(members).groupBy("list", "i", "j").applyInArrow(compare, "key bigint, links bigint, other bigint")
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.9, reach: float = 1.0
-) -> DataFrame:
+def _links_in_full(classes: DataFrame, least: float) -> DataFrame:
+    """Links as :func:`_links` gives them, between all vectors of each ``width``; for few of a width."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        unit, n, keys = _matrix(rows["vector"], rows["width"][0].as_py()), rows["n"].to_numpy(), rows["key"].to_numpy()
+        near = unit @ unit.T >= least
+        np.fill_diagonal(near, False)
+        linked, first = near.any(axis=1), _first_of(*np.nonzero(near), len(keys))
+        return pa.table({"key": keys[linked], "links": (near @ n)[linked], "other": keys[first[linked]]})
+
+    return classes.groupBy("width").applyInArrow(compare, "key bigint, links bigint, other bigint")
+
+
+def near_duplicate_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.9) -> DataFrame:
     """A row per vector: its id, ``n_links`` (others with a cosine of ``least`` or more), ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id reachable by links; ``kept`` marks the vector
-    that has it.  ``reach`` says how near a list's border must be to a vector, as a
-    share of the distance at which vectors still link.  At 1 no link can be lost.  Less
-    saves visits, but loses links in dense clusters that vary in few directions, where
-    neighbours do lie straight across the border.
+    ``component_id`` is the smallest id reachable by links; ``kept`` marks the vector that has it.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     own = vectors.select(F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = F.coalesce(~F.exists("vector", odd) & F.exists("vector", lambda x: x != 0), F.lit(False))
-    widths = own.where(usable).groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = widths["width"] if widths else 0
-    own = own.withColumn("key", F.when(usable & (F.size("vector") == width), F.xxhash64("vector")))
+    own = own.withColumn("key", F.when(usable, F.xxhash64("vector")))
     classes = own.where("key is not null").groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("n"), F.min("id").alias("least"))
-    classes = staged_table(spark, classes, "vector-classes")
-    if classes.isEmpty():
-        labels = classes.select("key", F.lit(0).cast("long").alias("links"), F.col("least").alias("component"))
-    else:
-        links = staged_table(spark, _links(classes, width, least, reach), "vector-links")
-        roots = connected_components(links.select("key", "other")).toDF("key", "root")
-        rooted = classes.select("key", "n", "least").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        rooted = staged_table(spark, rooted, "vector-roots")
-        counts = links.groupBy("key").agg(F.sum("links").alias("links"))
-        least_id = rooted.groupBy("root").agg(F.min("least").alias("component"))
-        labels = rooted.join(least_id, "root").join(counts, "key", "left")
-        labels = labels.select("key", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), "component")
+    classes = staged_table(spark, classes.withColumn("width", F.size("vector")), "vector-classes")
+    widths = classes.groupBy("width").count().orderBy(F.desc("count"), "width")
+    # The most common length always has an index, others if they have more vectors than a task compares.
+    indexed = [row["width"] for row in widths.where(F.col("count") > PART).union(widths.limit(1)).distinct().collect()]
+    found = [_links(classes.where(F.col("width") == width).drop("width"), width, least) for width in indexed]
+    few = classes.where(~F.col("width").isin(indexed)) if indexed else classes
+    links = _links_in_full(few, least)
+    for more in found:
+        links = links.unionByName(more)
+    links = staged_table(spark, links, "vector-links")
+    roots = connected_components(links.select("key", "other")).toDF("key", "root")
+    rooted = classes.select("key", "n", "least").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    rooted = staged_table(spark, rooted, "vector-roots")
+    counts = links.groupBy("key").agg(F.sum("links").alias("links"))
+    least_id = rooted.groupBy("root").agg(F.min("least").alias("component"))
+    labels = rooted.join(least_id, "root").join(counts, "key", "left")
+    labels = labels.select("key", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), "component")
     labels = staged_table(spark, labels, "vector-labels")
     component = F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("component"))
     return own.select("id", "key").join(labels, "key", "left").select(

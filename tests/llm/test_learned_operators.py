@@ -122,6 +122,32 @@ def test_near_duplicate_vectors(spark):
     assert embeddings.near_duplicate_vectors(table.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("part", [2048, 100])
+def test_vectors_of_several_lengths(spark, monkeypatch, part):
+    """Each length links among itself, whether it is compared in full or has an index."""
+    monkeypatch.setattr(embeddings, "PART", part)
+    rng = np.random.default_rng(6)
+    rows = []
+    for width, count in ((8, 300), (5, 150), (1, 3)):
+        base = rng.normal(size=(count // 3, width))
+        rows += [(len(rows) + k, v) for k, v in enumerate(np.concatenate([base, base * 2, base + 0.1 * rng.normal(size=base.shape)]))]
+    unit = [v / np.linalg.norm(v) for _, v in rows]
+    want = {id: sum(len(v) == len(u) and v @ u >= 0.9 for u in unit) - 1 for (id, _), v in zip(rows, unit, strict=True)}
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in rows], "vec_id bigint, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(table).collect()} == want
+
+
+def test_links_of_evenly_spread_vectors(spark):
+    """Near copies among vectors in all directions: few visits find nearly all links."""
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(6000, 32))
+    vectors[3000:] = vectors[:3000] + rng.uniform(0.1, 0.5, size=(3000, 1)) * rng.normal(size=(3000, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = sum(r.n_links for r in embeddings.near_duplicate_vectors(table).collect())
+    assert 0.98 * ((unit @ unit.T >= 0.9).sum() - 6000) <= found <= (unit @ unit.T >= 0.9).sum() - 6000
+
+
 def test_links_in_a_dense_cluster_of_few_directions(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=16) + 1.5 * rng.normal(size=(3000, 3)) @ rng.normal(size=(3, 16))
