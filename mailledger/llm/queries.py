@@ -96,8 +96,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     labels = _read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    # Labels grow with the documents, so they are joined by a merge at every size and never broadcast.
-    model = toxicity.learn_toxicity(docs.where(~held_out).join(labels.where("toxic is not null").hint("merge"), "doc_id"))
+    model = toxicity.learn_toxicity_by_id(docs.where(~held_out), labels)
     scored = toxicity.with_toxicity(docs, model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_passages"

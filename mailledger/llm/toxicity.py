@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailledger.llm.samples import distinct_texts
+from mailledger.llm.samples import distinct_texts, draw, lowest_draws
 from mailledger.llm.words import LETTER_OR_DIGIT, Words, chunks
-from mailledger.session import ship_package
+from mailledger.session import ship_package, staged_table
 
 #: Buckets of words, and as many of word beginnings.
 TABLE_BITS = 18
@@ -123,8 +123,30 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
     """A model of the texts whose ``label`` is 1 against those with 0; other rows are ignored."""
-    ship_package(labelled.sparkSession)
     own = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
+    return _learn(own, distinct_texts(own, SAMPLE // 2), own)
+
+
+def learn_toxicity_by_id(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """As :func:`learn_toxicity`, with the labels in a table of their own.
+
+    Whole texts are joined with their labels once, to count words.  Rates and the sample come from ids
+    and hashes, and only the sample's texts are then fetched.
+    """
+    spark = docs.sparkSession
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("text is not null")
+    # Labels grow with the documents, so they are joined by a merge at every size and never broadcast.
+    known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)").hint("merge")
+    hashed = texts.select("id", draw("text").alias("_draw"))
+    light = staged_table(spark, hashed.join(known, "id"), "labelled-ids")
+    few = F.broadcast(lowest_draws(light, SAMPLE // 2))  # SAMPLE rows at most
+    sample = texts.withColumn("_draw", draw("text")).join(few, ["id", "_draw"]).dropDuplicates(["label", "_draw"])
+    return _learn(texts.join(known, "id").select("text", "label"), sample.orderBy("label", "_draw").select("text", "label"), light)
+
+
+def _learn(own: DataFrame, examples: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model of the words of ``own`` (text, label), its curve fitted on ``examples`` and moved to the rates of ``labels``."""
+    ship_package(own.sparkSession)
     size = 1 << TABLE_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +172,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     tables = np.stack([toxic, clean], axis=1).astype(np.float32)
     model = ToxicityModel(tables[:size], tables[size:], float(toxic[:size].sum() / max(clean[:size].sum(), 1)))
 
-    sample = distinct_texts(own, SAMPLE // 2).toArrow()
+    sample = examples.toArrow()
     truth = sample["label"].to_numpy()
     if len(set(truth.tolist())) < 2:
         model.slope, model.offset = 0.0, 30.0 if len(truth) and truth[0] else -30.0
@@ -165,7 +187,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     evidence = np.array([model.evidence(*x) for x in found])
     model.slope, model.offset = _fit_curve(evidence, truth)
     # The sample has about as many texts of either label; the curve is moved to the labels' true rates.
-    rows = {row["label"]: row["count"] for row in own.groupBy("label").count().collect()}
+    rows = {row["label"]: row["count"] for row in labels.groupBy("label").count().collect()}
     model.offset += float(np.log(rows[1] / rows[0]) - np.log(truth.sum() / usual.sum()))
     return model
 
