@@ -44,18 +44,21 @@ def recurring_lines(docs: DataFrame, text: str, documents: int, constant: float,
         .where("line <> ''")
         .withColumn("leaf", F.xxhash64("blanks", _masked(F.substring_index("line", " ", depth))))
     )
+    # Merge joins at every size: all of these tables grow with the texts, so none is broadcast.
     leaves = lines.select("leaf", "_text").distinct().groupBy("leaf").count().where(F.col("count") >= documents).select("leaf")
-    leaves = staged_table(spark, leaves, "line-leaves")
-    lines = staged_table(spark, lines.join(leaves, "leaf", "left_semi").select("_text", "_length", "_line", "leaf", _masked(F.col("line")).alias("masked")), "leaf-lines")
+    masked = lines.join(leaves.hint("merge"), "leaf", "left_semi").select("_text", "_length", "_line", "leaf", _masked(F.col("line")).alias("masked"))
+    lines = staged_table(spark, masked.withColumn("key", F.xxhash64("masked")), "leaf-lines")
 
-    distinct = lines.select("leaf", "masked", "_text").distinct().groupBy("leaf", "masked").agg(F.count("*").alias("n"))
-    distinct = staged_table(spark, distinct.withColumn("key", F.xxhash64("masked")), "leaf-distinct")
+    # One copy of each masked line; all else is counted and joined by hashes.
+    texts = lines.select("leaf", "key", "_text").distinct().groupBy("leaf", "key").agg(F.count("*").alias("n"))
+    distinct = lines.groupBy("leaf", "key").agg(F.first("masked").alias("masked")).join(texts.hint("merge"), ["leaf", "key"])
+    distinct = staged_table(spark, distinct, "leaf-distinct")
     words = distinct.select("leaf", "key", "n", F.posexplode(F.split("masked", " ")).alias("at", "word"))
     common = words.groupBy("leaf", "at", "word").agg(F.sum("n").alias("n")).where((F.col("n") >= documents) & (F.col("word") != VARIABLE))
     common = staged_table(spark, common.select("leaf", "at", "word", F.col("word").rlike(_LETTER).alias("spelled")), "leaf-words")
     templates = (
         words.drop("n")
-        .join(common, ["leaf", "at", "word"])
+        .join(common.hint("merge"), ["leaf", "at", "word"])
         .groupBy("leaf", "key")
         .agg(F.count("*").alias("constant"), F.count_if("spelled").alias("spelled"), F.xxhash64(F.array_sort(F.collect_list(F.struct("at", "word")))).alias("template"))
     )
@@ -63,14 +66,14 @@ def recurring_lines(docs: DataFrame, text: str, documents: int, constant: float,
     spelled = F.regexp_count("masked", F.lit(rf"(?<![^ ])(?:(?!{_LETTER})[^ ])*+{_LETTER}"))
     sized = distinct.select("leaf", "key", plain.alias("plain"), (spelled + size - plain).alias("said"))
     telling = (F.col("constant") >= constant * F.col("plain")) & (F.col("spelled") >= WORDED * F.col("said"))
-    templates = templates.join(sized, ["leaf", "key"]).where(telling).select("leaf", "key", "template")
+    templates = templates.join(sized.hint("merge"), ["leaf", "key"]).where(telling).select("leaf", "key", "template")
     templates = staged_table(spark, templates, "line-templates")
 
-    own = lines.withColumn("key", F.xxhash64("masked")).join(templates, ["leaf", "key"]).select("_text", "_length", "_line", "leaf", "template")
+    own = lines.drop("masked").join(templates.hint("merge"), ["leaf", "key"]).select("_text", "_length", "_line", "leaf", "template")
     own = staged_table(spark, own, "templated-lines")
     often = own.select("leaf", "template", "_text").distinct().groupBy("leaf", "template").count().where(F.col("count") >= documents)
     often = staged_table(spark, often.drop("count"), "recurring-templates")
-    return own.join(often, ["leaf", "template"], "left_semi").select("_text", "_length", "_line")
+    return own.join(often.hint("merge"), ["leaf", "template"], "left_semi").select("_text", "_length", "_line")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", documents: int = 3, constant: float = 0.8, depth: int = 2) -> DataFrame:
@@ -83,7 +86,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", documents: int = 3
     found = staged_table(docs.sparkSession, found, "dropped-lines").withColumnsRenamed({"_text": "_of", "_length": "_size"})
     # A merge join at every size: the table of dropped lines grows with the texts, so it is never broadcast.
     marked = docs.drop("dropped_lines").join(found.hint("merge"), (F.xxhash64(text) == F.col("_of")) & (F.length(text) == F.col("_size")), "left")
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains("_dropped", k)), "\n")
+    # Lines are split once, and those to keep looked up in a hash set: time is in proportion to the lines.
+    marked = marked.withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split(text, "\n")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
+    left = F.array_join(F.transform(kept, lambda k: F.get("_lines", k)), "\n")
     return marked.withColumn(text, F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(left)).select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "dropped_lines"],
         F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).alias("dropped_lines"),
