@@ -87,7 +87,8 @@ def with_copies(
     return own.withColumn("_place", place).withColumn("copies", F.least(crossed, F.ceil(rate)).cast("long")).select(*[F.col(f"`{c}`") for c in docs.columns], *added)
 
 
-def mixed(docs: DataFrame, **options: object) -> DataFrame:
-    """The mix itself: each row of ``docs`` as many times as it is taken."""
-    taken = with_copies(docs, **options).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.expr("sequence(1, copies)"))).select(*[F.col(f"`{c}`") for c in docs.columns])
+def mixed(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", **options: object) -> DataFrame:
+    """The mix itself: each row of ``docs`` as many times as it is taken, with all of its columns."""
+    rows = docs.select(F.struct("*").alias("_row"), id, text, source)
+    taken = with_copies(rows, id=id, text=text, source=source, **options).where("copies > 0")
+    return taken.select("_row", F.explode(F.expr("sequence(1, copies)"))).select("_row.*")
