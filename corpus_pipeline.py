@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailledger.llm import decontamination, language, mixing, sharding, simhash
 from mailledger.session import staged_table, use_job_settings
@@ -21,7 +22,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.learn_languages(docs)
     if model is None:
         return docs
-    return language.with_language(docs, model).where("lang_pred <> 'und'").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return language.with_language(rows, model).where("lang_pred <> 'und'").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
