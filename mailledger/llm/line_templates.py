@@ -37,8 +37,10 @@ def _masked(line: Column) -> Column:
 def recurring_lines(docs: DataFrame, text: str, documents: int, constant: float, depth: int) -> DataFrame:
     """``(_text, _length, _line)``: hash and length of a text, and the number of a line to drop, from 0."""
     spark = docs.sparkSession
+    # Hashes are worked out before the lines: beside an explode they would be, anew for each line.
+    hashed = docs.select(F.xxhash64(text).alias("_text"), F.length(text).alias("_length"), F.split(text, "\n").alias("lines"))
     lines = (
-        docs.select(F.xxhash64(text).alias("_text"), F.length(text).alias("_length"), F.posexplode(F.split(text, "\n")).alias("_line", "line"))
+        hashed.select("_text", "_length", F.posexplode("lines").alias("_line", "line"))
         .withColumn("line", F.trim("line"))
         .withColumn("blanks", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))))
         .where("line <> ''")
