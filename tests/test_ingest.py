@@ -177,3 +177,48 @@ def test_deletes_on_the_ingested_store(spark, small, tmp_path):
     job.delete_objects(spark.createDataFrame(requests, "object_key string, requested_at timestamp"))
     after = {r.object_key: r for r in job.object_store().collect()}
     assert after == {k: r for k, r in before.items() if k not in (gone, initial)}
+
+
+def test_merged_batches_read_the_same(spark, small, single, tmp_path, monkeypatch):
+    messages = read_table(spark, small, "mail_messages")
+    part = F.pmod(F.xxhash64("message_id", "exported_at"), F.lit(4))
+    job = MailboxIngest(spark, small, str(tmp_path), seed_processed=False)
+    for k in range(3):
+        job.process_batch(messages.filter(part == k), k, "parts")
+    before = outputs(job)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the merge is marked")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(job.store, "_mark_merged", stop)
+        job.merge_batches()
+    assert outputs(job) == before and job.store.unmerged() == 3
+
+    job.merge_batches()
+    assert outputs(job) == before and job.store.unmerged() == 0
+    assert not [p for p in tmp_path.glob("*/batch_id=*") if p.parent.name != "_merges"]
+    marked = sorted(tmp_path.glob("_merges/*"))
+    job.merge_batches()
+    assert sorted(tmp_path.glob("_merges/*")) == marked
+
+    # A new process goes on from the snapshot: batches merged before are not done again, new ones add to it.
+    later = MailboxIngest(spark, small, str(tmp_path), seed_processed=False)
+    later.process_batch(messages, 1, "parts")
+    assert later.store.next_batch_id() == 3
+    later.process_batch(messages.filter(part == 3), 3, "parts")
+    assert outputs(later) == single
+    later.merge_batches()
+    assert outputs(later) == single
+
+
+def test_reports_over_merged_batches(spark, small, tmp_path):
+    messages = read_table(spark, small, "mail_messages")
+    part = F.pmod(F.xxhash64("message_id"), F.lit(3))
+    found = []
+    for every in (1, 20):
+        job = MailboxIngest(spark, small, str(tmp_path / str(every)), seed_processed=False, reports=REPORTS, attachments=False, merge_every=every)
+        for k in range(3):
+            job.process_batch(messages.filter(part == k), k, "parts")
+        found.append({name: sorted(map(str, job.report(name).collect())) for name in REPORTS})
+    assert found[0] == found[1] and all(found[0].values())
