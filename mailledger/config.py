@@ -49,3 +49,4 @@ SEASONS = "fishing_seasons"
 OBJECTS = "bucket_objects"
 DELETE_REQUESTS = "delete_requests"
 PROCESSED = "processed_messages"
+DESK_MAIL = "desk_mail"

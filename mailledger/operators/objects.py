@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailledger import config
@@ -75,8 +75,8 @@ def delete_objects(store: DataFrame, requests: DataFrame) -> DataFrame:
     return store.join(requests.select("object_key").distinct(), "object_key", "left_anti")
 
 
-def last_events(store: DataFrame, writes: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Per key, the last of its events: stored objects, a run's writes and delete requests.
+def object_events(store: DataFrame, writes: DataFrame, deletes: DataFrame) -> DataFrame:
+    """All events of the store's keys: stored objects, a run's writes and delete requests.
 
     ``kind`` is 0 for a stored object, 1 for a write and 2 for a delete; events of one
     instant count in that order, writes among them by message and part.
@@ -87,14 +87,30 @@ def last_events(store: DataFrame, writes: DataFrame, deletes: DataFrame) -> Data
         "object_key", "received_at", F.lit(1).alias("kind"), "message_id", "part_index",
         "content", "attachment_id", "blob_row",
     )
-    events = written.unionByName(stored, True).unionByName(deleted, True)
-    order = ["received_at", "kind", "message_id", "part_index", "content", "attachment_id", "blob_row"]
-    return events.groupBy("object_key").agg(F.max(F.struct(*order)).alias("e")).select("object_key", "e.*")
+    return written.unionByName(stored, True).unionByName(deleted, True)
+
+
+EVENT_ORDER = ["received_at", "kind", "message_id", "part_index", "content", "attachment_id", "blob_row"]
+
+
+def last_events(store: DataFrame, writes: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Per key, the last of its :func:`object_events`."""
+    events = object_events(store, writes, deletes)
+    return events.groupBy("object_key").agg(F.max(F.struct(*EVENT_ORDER)).alias("e")).select("object_key", "e.*")
+
+
+def with_validity(events: DataFrame) -> DataFrame:
+    """``events`` with ``valid_until``, the time of the same key's next event; NULL for its last."""
+    order = Window.partitionBy("object_key").orderBy(*EVENT_ORDER)
+    return events.withColumn("valid_until", F.lead("received_at").over(order))
 
 
-def objects_after(last: DataFrame, store: DataFrame, blobs: DataFrame) -> DataFrame:
-    """The objects that :func:`last_events` leaves, with the content and time of their last write."""
-    columns = ["object_key", "content", F.col("received_at").alias("written_at")]
-    kept = last.filter("kind = 0").select("object_key", "received_at").join(store, "object_key")
+def objects_after(last: DataFrame, store: DataFrame, blobs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The objects that the events in ``last`` leave, with the content and time of their write.
+
+    ``carried`` names further columns of ``last`` to keep.
+    """
+    columns = ["object_key", "content", F.col("received_at").alias("written_at"), *carried]
+    kept = last.filter("kind = 0").select("object_key", "received_at", *carried).join(store, "object_key")
     written = written_objects(last.filter("kind = 1"), blobs)
     return kept.select(*columns).unionByName(written.select(*columns))

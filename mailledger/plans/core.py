@@ -18,7 +18,9 @@ from mailledger.functions.encoding import utf8_text
 from mailledger.operators import messages as Msg
 from mailledger.operators import objects as O
 from mailledger.operators.attachments import with_contents
+from mailledger.operators.common import attach
 from mailledger.operators.ledger import LEDGER_COLUMNS
+from mailledger.operators.seasons import season_windows
 from mailledger.plans.mailbox import MailboxPlan
 from mailledger.session import staged_table
 
@@ -159,6 +161,26 @@ def object_store_after(plan: MailboxPlan, deletes: DataFrame) -> DataFrame:
     )
 
 
+def object_store_at_season_ends(plan: MailboxPlan, deletes: DataFrame, zone: str = config.LOCAL_ZONE) -> DataFrame:
+    """The whole object store as it stood when each season closed, at the end of its last local day.
+
+    Every event of a key holds from its time up to the key's next event.  Each is compared with the closing
+    times, which are one short array, and contents are fetched for the events that some season shows.
+    """
+    store = plan.tables.objects
+    ended = season_windows(plan.tables.seasons).filter("end_date IS NOT NULL")
+    midnight = F.to_timestamp_ntz(F.date_add("end_date", 1).cast("string"))
+    closing = F.convert_timezone(F.lit(zone), F.lit("UTC"), midnight).cast("timestamp")
+    closings = ended.agg(F.collect_list(F.struct("season", closing.alias("at"))).alias("closings"))
+    events = attach(O.with_validity(O.object_events(store, plan.writes, deletes)), closings)
+    holds = lambda c: (F.col("received_at") < c["at"]) & (F.col("valid_until").isNull() | (F.col("valid_until") >= c["at"]))
+    shown = events.filter("kind < 2").withColumn("season", F.explode(F.transform(F.filter("closings", holds), lambda c: c["season"]))).drop("closings")
+    shown = staged_table(plan.spark, shown, "season-end-events")
+    return O.objects_after(shown, store, plan.tables.attachments, ("season", "valid_until")).select(
+        "season", "object_key", "content", F.octet_length("content").cast("bigint").alias("size"), "written_at", "valid_until"
+    )
+
+
 def text_object_read(spark: SparkSession, base: str) -> DataFrame:
     """Stored objects read as text, invalid UTF-8 replaced."""
     objects = MailboxPlan(spark, base).tables.objects

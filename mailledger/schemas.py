@@ -35,4 +35,7 @@ SCHEMAS = {
     config.OBJECTS: "object_key string, content binary, size bigint, last_modified timestamp, etag string",
     config.DELETE_REQUESTS: "object_key string, requested_at timestamp, reason string",
     config.PROCESSED: "message_id string, batch_id bigint, committed_at timestamp",
+    config.DESK_MAIL: (
+        "mail_id bigint, received_at timestamp, from_value string, subject string, body string, label_empresa string"
+    ),
 }
