@@ -1,13 +1,15 @@
 """Finds texts that hold benchmark items, by greedy string tiling.
 
-A text and an item that share a run of ``words`` words are compared.  The longest
-run both share and that no earlier tile covers becomes a tile, again and again,
+Runs of ``words`` words are looked up in the texts.  A text and an item are compared if the runs
+they share could cover enough of the item, so a phrase that many items have starts no
+comparison by itself.  The longest run both share and that no earlier tile covers becomes a tile, again and again,
 until no run of that length is left.  The share of the item's words under tiles is
 its coverage, which reordered or interrupted passages don't lower.  Runs are found
 by rolling hashes (Karp-Rabin) of whole texts.
 
-Words are letters and digits in lower case; punctuation doesn't count.  Null and
-empty texts hold nothing; an item of fewer than ``words`` words is never found.
+Words are letters and digits in lower case; punctuation doesn't count.  An item of fewer than
+``words`` words is found where a text has all of it in a row.  Null and empty texts hold
+nothing, and items without a word are in no text.
 """
 
 from __future__ import annotations
@@ -76,45 +78,87 @@ class Items:
         self.hashes = hashes[order]
         self.item = found.text_of[place][order]
         self.start = (place - found.first[found.text_of[place]])[order]
+        # Runs of each item, in order of their start.
+        self.runs = np.split(hashes, np.searchsorted(found.text_of[place], np.arange(1, len(self.sizes))))
         # Most runs of a text are in no item; a table of the hashes' first bits tells so at once.
         self.maybe = np.zeros(1 << 22, dtype=bool)
         self.maybe[self.hashes >> np.uint64(42)] = True
+        self.short = {}
+        for size in range(1, words):
+            own = np.flatnonzero(self.sizes == size)
+            if len(own):
+                hashes = _runs(texts.take(pa.array(own)), size)[2]
+                order = np.argsort(hashes, kind="stable")
+                self.short[size] = hashes[order], own[order]
+
+    def _pairs(self, text: np.ndarray, hashes: np.ndarray, coverage: float) -> tuple[np.ndarray, np.ndarray]:
+        """Texts and items whose shared runs could cover enough of the item, by text and item.
+
+        ``text`` and ``hashes`` are the texts' runs; one that a text repeats counts once."""
+        text, hashes = (x[_first_of_each(text, hashes)] for x in (text, hashes))
+        text, seed = _occurrences(self.hashes, hashes, text)
+        item, start = self.item[seed], self.start[seed]
+        order = np.lexsort((start, item, text))
+        text, item, start = text[order], item[order], start[order]
+        if not len(text):
+            return text, item
+        same = (np.diff(text) == 0) & (np.diff(item) == 0)
+        # A run covers as many words as lie before the next one of the same pair.
+        covered = np.append(np.where(same, np.minimum(np.diff(start), self.words), self.words), self.words)
+        first = np.flatnonzero(np.concatenate(([True], ~same)))
+        enough = np.add.reduceat(covered, first) >= coverage * self.sizes[item[first]]
+        return text[first][enough], item[first][enough]
 
     def found_in(self, texts: pa.Array, coverage: float) -> list[list[dict]]:
         """For each text the items it covers to at least ``coverage``."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
+        for size, (hashes, item) in self.short.items():
+            words, place, own = _runs(texts, size)
+            text = words.text_of[place]
+            fresh = _first_of_each(text, own)
+            text, seed = _occurrences(hashes, own[fresh], text[fresh])
+            for t, k in zip(text.tolist(), item[seed].tolist(), strict=True):
+                out[t].append({"item_id": self.ids[k], "coverage": 1.0, "tiles": 1, "longest": size})
         found, place, hashes = _runs(texts, self.words)
         maybe = self.maybe[hashes >> np.uint64(42)]
         place, hashes = place[maybe], hashes[maybe]
-        low, high = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
-        times = high - low
-        if not times.any():
-            return out
-        text = np.repeat(found.text_of[place], times)
-        at = np.repeat(place, times) - found.first[text]
-        seed = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item, start = self.item[seed], self.start[seed]
-        order = np.lexsort((start, at - start, item, text))
-        text, item, start, at = text[order], item[order], start[order], at[order]
-        # Seeds that follow each other in both text and item are one match.
-        first = np.ones(len(text), dtype=bool)
-        first[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(at - start) != 0) | (np.diff(start) != 1)
-        first = np.flatnonzero(first)
-        size = np.diff(np.append(first, len(text))) + self.words - 1
-        text, item, start, at = text[first], item[first], start[first], at[first]
-        pair = np.flatnonzero(np.concatenate(([True], (np.diff(text) != 0) | (np.diff(item) != 0), [True])))
-        for a, b in zip(pair[:-1].tolist(), pair[1:].tolist(), strict=True):
-            t, k = int(text[a]), int(item[a])
-            need = coverage * self.sizes[k]
-            if size[a:b].sum() < need:
-                continue
-            matches = list(zip(size[a:b].tolist(), start[a:b].tolist(), at[a:b].tolist(), strict=True))
-            tiles = tile(matches, int(self.sizes[k]), int(found.first[t + 1] - found.first[t]), self.words)
-            if sum(tiles) >= need:
+        text = found.text_of[place]
+        known = None
+        for t, k in zip(*(x.tolist() for x in self._pairs(text, hashes, coverage)), strict=True):
+            if t != known:
+                known, (low, high) = t, np.searchsorted(text, [t, t + 1])
+                order = np.argsort(hashes[low:high], kind="stable")
+                own, at = hashes[low:high][order], (place[low:high] - found.first[t])[order]
+            start, seed = _occurrences(own, self.runs[k], np.arange(len(self.runs[k])))
+            tiles = tile(_joined(start, at[seed], self.words), int(self.sizes[k]), int(found.first[t + 1] - found.first[t]), self.words)
+            if sum(tiles) >= coverage * self.sizes[k]:
                 out[t].append({"item_id": self.ids[k], "coverage": sum(tiles) / int(self.sizes[k]), "tiles": len(tiles), "longest": tiles[0]})
         return out
 
 
+def _first_of_each(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the runs without those that a text repeats, by text."""
+    order = np.lexsort((hashes, text))
+    again = (np.diff(text[order]) == 0) & (np.diff(hashes[order]) == 0)
+    return order[np.concatenate(([True], ~again))] if len(order) else order
+
+
+def _occurrences(known: np.ndarray, hashes: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every place of each of ``hashes`` in the sorted ``known``: its ``label``, and the place."""
+    low = np.searchsorted(known, hashes, "left")
+    times = np.searchsorted(known, hashes, "right") - low
+    return np.repeat(label, times), np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
+def _joined(start: np.ndarray, at: np.ndarray, words: int) -> list[tuple[int, int, int]]:
+    """Matches (length, start in item, start in text): runs that follow each other in both are one."""
+    order = np.lexsort((start, at - start))
+    start, at = start[order], at[order]
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(at - start) != 0) | (np.diff(start) != 1))))
+    size = np.diff(np.append(first, len(start))) + words - 1
+    return list(zip(size.tolist(), start[first].tolist(), at[first].tolist(), strict=True))
+
+
 def _blocks(benchmark: DataFrame, id: str, text: str, words: int) -> Iterator[Broadcast]:
     """The items in blocks of bounded size, one at a time."""
     total = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
