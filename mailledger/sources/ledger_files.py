@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mailledger import config
 from mailledger.functions.csv_text import date_in, text_lines, unquoted
 from mailledger.session import ship_package
-from mailledger.sinks.files import filesystem
+from mailledger.sinks.files import filesystem, spread
 
 STORED_COLUMNS = [
     "object_key", "line_no", "season", "sent_date", "report_date", "sent_time", "company", "status"
@@ -66,7 +66,7 @@ def read_ledger_files(spark: SparkSession, root: str) -> DataFrame:
         yield pd.DataFrame({"object_key": pd.Series(keys, dtype="str"), "content": pd.Series(contents, dtype="object")})
 
     ship_package(spark)
-    folders = company_folders(spark, root).repartition("folder")
+    folders = spread(company_folders(spark, root), "folder")
     return folders.mapInPandas(read_files, "object_key string, content binary")
 
 
