@@ -40,6 +40,7 @@ REJECT_UNKNOWN_SENDER = "unknown_sender"
 REJECT_EMPTY_BODY = "empty_body"
 REJECT_RANGE_TOO_LONG = "range_too_long"
 REJECT_BAD_ATTACHMENT = "bad_attachment"
+REJECT_NO_SEASON = "no_season"
 
 # Table names of an exported mailbox folder.
 MESSAGES = "mail_messages"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailledger.functions.csv_text import csv_fields, date_in, first_line, text_lines
@@ -14,6 +14,12 @@ CATCH_COLUMNS = [
 ]
 
 
+def is_catch_report(content: Column) -> Column:
+    """Whether a file's first line is the header of a catch report."""
+    named = F.array_sort(F.filter(csv_fields(first_line(content)), lambda name: name.isin(REPORT_COLUMNS)))
+    return F.coalesce(named == F.array(*[F.lit(name) for name in sorted(REPORT_COLUMNS)]), F.lit(False))
+
+
 def catch_lines(files: DataFrame) -> DataFrame:
     """Every non-empty line below the header of the catch reports among ``files``.
 
@@ -23,8 +29,7 @@ def catch_lines(files: DataFrame) -> DataFrame:
     """
     key = ["message_id", "part_index"]
     header = csv_fields(first_line(F.col("content")))
-    named = F.array_sort(F.filter(header, lambda h: h.isin(REPORT_COLUMNS)))
-    reports = files.filter(named == F.array(*[F.lit(name) for name in sorted(REPORT_COLUMNS)]))
+    reports = files.filter(is_catch_report(F.col("content")))
     headed = reports.select(*key, header.alias("header"), text_lines(F.col("content")).alias("lines"))
     rows = headed.select(*key, "header", F.posexplode("lines").alias("line_no", "line"))
     rows = rows.filter("line_no > 0 AND line != ''").withColumn("fields", csv_fields(F.col("line")))
@@ -64,3 +69,37 @@ def latest_catches(catches: DataFrame) -> DataFrame:
     sums = catches.groupBy(*trip, "received_at", "message_id", "species").agg(F.sum("catch_t").alias("catch_t"))
     newest = Window.partitionBy(*trip).orderBy(F.desc("received_at"), F.desc("message_id"))
     return sums.withColumn("_rank", F.rank().over(newest)).filter("_rank = 1").select(*trip, "species", "catch_t")
+
+
+def file_findings(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """What is wrong with each stored file: its readable and unreadable lines, its catch and its ``problems``.
+
+    ``files`` has ``message_id``, ``part_index``, ``is_report`` and ``sent_date``, the day that the
+    ledger takes a report for; ``lines`` are the :func:`catch_lines` of the reports among them.
+    ``problems`` is empty for a usable file.  Lines are grouped by trip first, so that a long file
+    is summed by many tasks.
+    """
+    key = ["message_id", "part_index"]
+    readable = F.col("readable")
+    trips = lines.withColumn("readable", F.col("problem").isNull()).groupBy(
+        *key, "readable", *[F.when(readable, F.col(c)).alias(c) for c in ("registration", "sail_date", "species")]
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("catch_t").alias("catch_t"))
+    sums = trips.groupBy(*key).agg(
+        F.sum(F.when(readable, F.col("n"))).alias("lines"),
+        F.sum(F.when(~readable, F.col("n"))).alias("bad_lines"),
+        F.sum(F.when(readable, F.col("catch_t"))).alias("catch_t"),
+        F.bool_or(readable & (F.col("n") > 1)).alias("repeated"),
+        F.min("sail_date").alias("first_day"),
+        F.max("sail_date").alias("last_day"),
+    )
+    found = files.join(sums, key, "left").fillna(0, ["lines", "bad_lines", "catch_t"])
+    day = F.col("sent_date")
+    problems = {
+        "bad_lines": F.col("bad_lines") > 0,
+        "no_catches": F.col("is_report") & (F.col("lines") == 0),
+        "not_a_report": ~F.col("is_report"),
+        "other_day": (F.col("first_day") != day) | (F.col("last_day") != day),
+        "repeated_line": F.col("repeated"),
+    }
+    named = F.array_compact(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in problems.items()]))
+    return found.select(*files.columns, "lines", "bad_lines", "catch_t", named.alias("problems"))

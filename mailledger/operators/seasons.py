@@ -45,3 +45,16 @@ def season_windows(seasons: DataFrame, zone: str = config.SEASON_ZONE) -> DataFr
         .filter("_rank = 1")
         .select(F.col("temporada").alias("season"), "start_date", "end_date")
     )
+
+
+def with_season_at_arrival(rows: DataFrame, seasons: DataFrame, zone: str = config.SEASON_ZONE) -> DataFrame:
+    """``rows`` with the ``season`` that a run at their ``received_at`` would have used.
+
+    That is the :func:`current_season` of what was published by then; NULL before the first
+    publication.  Repeated publications count once, so the calendar is a short array on each row.
+    """
+    first = seasons.filter(F.col("zona") == zone).groupBy("start_date", "temporada").agg(F.min("published_at").alias("published_at"))
+    calendar = first.agg(F.collect_list(F.struct("start_date", "temporada", "published_at")).alias("_calendar"))
+    known = F.filter("_calendar", lambda s: s["published_at"] <= F.col("received_at"))
+    latest = F.array_max(F.transform(known, lambda s: F.struct(s["start_date"], s["temporada"].alias("season"))))
+    return attach(rows.drop("season"), calendar).withColumn("season", latest["season"]).drop("_calendar")

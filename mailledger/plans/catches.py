@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailledger.operators.attachments import with_contents
-from mailledger.operators.catches import CATCH_COLUMNS, catch_lines, latest_catches
+from mailledger.functions.encoding import decode_base64url
+from mailledger.operators.attachments import blob_facts, check_parts, report_parts, with_contents
+from mailledger.operators.catches import CATCH_COLUMNS, catch_lines, file_findings, is_catch_report, latest_catches
 from mailledger.operators.common import attach
+from mailledger.operators.directory import known_senders
 from mailledger.operators.seasons import season_windows
 from mailledger.plans.mailbox import MailboxPlan
-from mailledger.session import scratch_path
+from mailledger.session import scratch_path, staged_table
 from mailledger.sinks.quarantine import read_lines, store_lines
 
 
@@ -49,3 +51,20 @@ def season_catch_totals(spark: SparkSession, base: str) -> DataFrame:
             F.countDistinct("sail_date").alias("days"),
         )
     )
+
+
+def report_file_check(spark: SparkSession, base: str) -> DataFrame:
+    """Which files attached to matched reports are usable catch reports, and what is wrong with the others.
+
+    Whether a file is a catch report is found where its blob is scanned; only the reports' contents
+    are then fetched.
+    """
+    plan = MailboxPlan(spark, base, stage=False)
+    blobs = plan.tables.attachments
+    facts = blob_facts(blobs, is_report=is_catch_report(decode_base64url(F.col("data"))))
+    parts = report_parts(known_senders(plan.selected, plan.pairs), "sent_date")
+    files = staged_table(spark, check_parts(parts, facts).filter("ok AND size > 0"), "report-files")
+    lines = catch_lines(with_contents(files.filter("is_report"), blobs))
+    return file_findings(files, lines).select(
+        "message_id", "part_index", "filename", "lines", "bad_lines", "catch_t", "problems"
+    )

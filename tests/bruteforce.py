@@ -196,7 +196,10 @@ def covered(facts: dict, max_days: int = 366):
 def ledger(folder: str) -> list[tuple]:
     facts = [derive(m) for m in first_rows(load(folder, "mail_messages")).values()]
     pairs = directory_pairs(load(folder, "sender_directory"))
-    season = current_season(load(folder, "fishing_seasons"))
+    return ledger_of(facts, pairs, current_season(load(folder, "fishing_seasons")))
+
+
+def ledger_of(facts: list[dict], pairs: set[tuple[str, str]], season: str | None) -> list[tuple]:
     rows = []
     for f in facts:
         if not f["selected"]:
@@ -277,13 +280,19 @@ def _segment(text: str) -> str:
     return re.sub(r"[%/\\\x00-\x1f\x7f]", lambda m: f"%{ord(m[0]):02X}", text)
 
 
-def object_writes(world: dict) -> dict[str, list[tuple]]:
-    """Per key its writes (received_at, message_id, part_index, company, content), the winner last."""
+def object_writes(world: dict, season_at=None) -> dict[str, list[tuple]]:
+    """Per key its writes (received_at, message_id, part_index, company, content), the winner last.
+
+    ``season_at`` gives the season of an arrival time, None for writes to leave out; without it all are of the current one.
+    """
     received = {r[0]: r[1] for r in world["ledger"]}
     writes = [(received[m], m, -1, c, "fechas_envio.txt", text) for (m, c), text in ledger_texts(world).items()]
     writes += [(at, m, index, c, name, content) for m, at, c, index, name, content in filed(world)]
-    season, keys = current_season(world["seasons"]), {}
+    current, keys = current_season(world["seasons"]), {}
     for at, m, index, company, name, content in sorted(writes, key=lambda w: w[:3]):
+        season = season_at(at) if season_at else current
+        if season is None:
+            continue
         key = "/".join(["regionNorteCentro", _segment(season), "DescargaCorreos", _segment(company), _segment(name)])
         keys.setdefault(key, []).append((at, m, index, company, content))
     return keys
