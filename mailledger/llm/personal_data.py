@@ -12,6 +12,7 @@ Everything is a column expression.  A null text counts as empty; kinds may overl
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 CONTEXT = 40
 #: Score from which the kinds that need it are reported.
 LEAST_SCORE = 0.5
+#: Matches whose places are added up together.
+BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -70,36 +73,58 @@ def _confirmed(kind: str, found: Column) -> Column:
 SPAN = "struct<kind:string,start:int,end:int,found:string,score:double>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _totals_before(lengths: Column) -> Column:
+    """For each element the sum of those before it.
+
+    An array that grows is copied with each element, so totals are kept for a block at a time, and for the blocks.
+    """
+
+    def running(parts: Column, first: Column) -> Column:
+        start = F.struct(first.alias("at"), F.array().cast("array<int>").alias("all"))
+        step = lambda state, n: F.struct((state["at"] + n).alias("at"), F.array_append(state["all"], state["at"]).alias("all"))
+        return F.aggregate(parts, start, step, lambda state: state["all"])
+
+    def totals(blocks: Column) -> Column:
+        sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
+        return F.flatten(F.zip_with(blocks, running(sums, F.lit(0)), running))
+
+    first = F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(BLOCK))
+    return _bound(F.transform(first, lambda k: F.slice(lengths, k, BLOCK)), totals)
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Array of :data:`SPAN`.  Splitting a text by a pattern gives what lies between the matches, and so their places."""
-    between = F.arrays_zip(
+    matches = F.arrays_zip(
         F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found")
     )
-    near = lambda before, after: F.concat(F.right(before, F.lit(CONTEXT)), F.lit(" "), F.left(after, F.lit(CONTEXT)))
-
-    def step(state: Column, x: Column) -> Column:
-        # The gap after a match comes with the next element; the last one has no match.
-        last, gap = state["last"], x["gap"]
-        start = (state["at"] + F.length(gap)).cast("int")
-        end = (start + F.coalesce(F.length(x["found"]), F.lit(0))).cast("int")
-        hint = near(last["gap"], gap).rlike(rf"(?i)\b(?:{kind.context})")
-        score = F.lit(kind.score) + F.when(hint, (1 - kind.score) / 2).otherwise(0.0)
-        done = F.struct(F.lit(kind.name).alias("kind"), last["start"].alias("start"), last["end"].alias("end"), last["found"].alias("found"), score.alias("score"))
-        keep = _confirmed(kind.name, last["found"]) if kind.always else _confirmed(kind.name, last["found"]) & (score >= LEAST_SCORE)
+
+    def placed(found: Column) -> Column:
+        lengths = F.transform(found, lambda m: F.length(m["gap"]) + F.coalesce(F.length(m["found"]), F.lit(0)))
+        return F.arrays_zip(
+            found["gap"].alias("before"), found["found"].alias("found"),
+            F.slice(found["gap"], F.lit(2), F.size(found)).alias("after"), _bound(lengths, _totals_before).alias("at"),
+        )
+
+    def span(m: Column) -> Column:
+        near = F.concat(F.right(m["before"], F.lit(CONTEXT)), F.lit(" "), F.left(m["after"], F.lit(CONTEXT)))
+        score = F.lit(kind.score) + F.when(near.rlike(rf"(?i)\b(?:{kind.context})"), (1 - kind.score) / 2).otherwise(0.0)
+        start = m["at"] + F.length(m["before"])
         return F.struct(
-            end.alias("at"),
-            F.struct(start.alias("start"), end.alias("end"), x["found"].alias("found"), gap.alias("gap")).alias("last"),
-            F.when(last["found"].isNotNull() & keep, F.concat(state["spans"], F.array(done))).otherwise(state["spans"]).alias("spans"),
+            F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(m["found"])).alias("end"),
+            m["found"].alias("found"), score.alias("score"),
         )
 
-    empty = F.struct(
-        F.lit(0).alias("at"),
-        F.lit(None).cast("struct<start:int,end:int,found:string,gap:string>").alias("last"),
-        F.array().cast(f"array<{SPAN}>").alias("spans"),
-    )
-    return F.when(text.rlike(kind.pattern), F.aggregate(between, empty, step, lambda state: state["spans"])).otherwise(
-        F.array().cast(f"array<{SPAN}>")
-    )
+    # What lies behind the last match comes without one.
+    confirmed = F.filter(_bound(matches, placed), lambda m: m["found"].isNotNull() & _confirmed(kind.name, m["found"]))
+    spans = F.transform(confirmed, span)
+    if not kind.always:
+        spans = F.filter(spans, lambda s: s["score"] >= LEAST_SCORE)
+    return F.when(text.rlike(kind.pattern), spans).otherwise(F.array()).cast(f"array<{SPAN}>")
 
 
 def with_personal_data(docs: DataFrame, text: str = "text", to: str = "personal_data") -> DataFrame:
