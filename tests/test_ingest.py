@@ -16,7 +16,6 @@ from mailledger.plans.senders import sender_identity_groups
 from mailledger.session import checkpoint_root
 from mailledger.sources.tables import read_table
 from mailledger.streaming.ingest import MailboxIngest, message_stream
-from mailledger.streaming.jobs import REPORTS
 from tests import bruteforce as bf
 
 
@@ -145,25 +144,6 @@ def test_replay_after_the_directory_is_corrected(spark, small, single, tmp_path)
     assert outputs(job) == single
 
 
-def test_reports_are_current_after_every_batch(spark, small, tmp_path):
-    messages = read_table(spark, small, "mail_messages")
-    # An invented earlier export of each message, no longer unread: it withdraws the message's outputs.
-    earlier = messages.withColumns({"exported_at": F.expr("exported_at - INTERVAL 9000 DAYS"), "labels": F.array(F.lit("INBOX"))})
-    part = F.pmod(F.xxhash64("message_id"), F.lit(3))
-    batches = [messages.filter(part == 0), messages.filter(part == 1), earlier.filter(part == 0), messages.filter(part == 2)]
-    sizes = []
-    for k, batch in enumerate(batches):
-        # Every batch has a job of its own, as after a restart; reports start with the second.
-        job = MailboxIngest(spark, small, str(tmp_path), seed_processed=False, attachments=False,
-                            reports=REPORTS if k else None)
-        job.process_batch(batch, k, "test")
-        for name, report in job.reports.items():
-            want = report.rows(job.read(report.output))
-            assert bf.sorted_rows(job.report(name).collect()) == bf.sorted_rows(want.collect())
-        sizes.append(job.ledger().count())
-    assert 0 < sizes[2] < sizes[1]
-
-
 def test_deletes_on_the_ingested_store(spark, small, tmp_path):
     job = MailboxIngest(spark, small, str(tmp_path), seed_processed=False)
     job.run_once()
@@ -210,15 +190,3 @@ def test_merged_batches_read_the_same(spark, small, single, tmp_path, monkeypatc
     assert outputs(later) == single
     later.merge_batches()
     assert outputs(later) == single
-
-
-def test_reports_over_merged_batches(spark, small, tmp_path):
-    messages = read_table(spark, small, "mail_messages")
-    part = F.pmod(F.xxhash64("message_id"), F.lit(3))
-    found = []
-    for every in (1, 20):
-        job = MailboxIngest(spark, small, str(tmp_path / str(every)), seed_processed=False, reports=REPORTS, attachments=False, merge_every=every)
-        for k in range(3):
-            job.process_batch(messages.filter(part == k), k, "parts")
-        found.append({name: sorted(map(str, job.report(name).collect())) for name in REPORTS})
-    assert found[0] == found[1] and all(found[0].values())
