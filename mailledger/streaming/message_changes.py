@@ -49,9 +49,14 @@ class EarliestExport(StatefulProcessor):
         pass
 
 
-def follow_messages(messages: DataFrame, table: str, checkpoint: str) -> None:
-    """Append the changes that the stream ``messages`` holds now to ``table``; a restart goes on where it ended."""
-    ship_package(use_job_settings(messages.sparkSession))
+def follow_messages(messages: DataFrame, table: str, checkpoint: str, partitions: int | None = None) -> None:
+    """Append the changes that the stream ``messages`` holds now to ``table``; a restart goes on where it ended.
+
+    ``partitions`` (by default one for each core there is) is over how many tasks the messages' states are
+    spread.  It is set when a checkpoint is new and stays as it is afterwards.
+    """
+    spark = use_job_settings(messages.sparkSession)
+    ship_package(spark)
     rows = with_message_columns(messages).select(
         "message_id",
         F.unix_micros("exported_at").alias("exported"),
@@ -63,7 +68,13 @@ def follow_messages(messages: DataFrame, table: str, checkpoint: str) -> None:
     )
     changes = rows.groupBy("message_id").transformWithState(EarliestExport(), _CHANGES, "Append", "None")
     stream = changes.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    stream.trigger(availableNow=True).start(table).awaitTermination()
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions or spark.sparkContext.defaultParallelism)
+    try:
+        query = stream.trigger(availableNow=True).start(table)  # the stream keeps the settings it starts with
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    query.awaitTermination()
 
 
 def counted_messages(spark: SparkSession, table: str) -> DataFrame:
