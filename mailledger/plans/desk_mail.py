@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailledger import config
 from mailledger.functions.dates import body_dates_sql, covered_days_sql
 from mailledger.functions.worded_dates import worded_dates as worded_dates_in
+from mailledger.operators.company_clues import company_clues, suggested_companies
 from mailledger.operators.messages import selection_sql, status_sql
 from mailledger.plans.mailbox import MailboxPlan
 from mailledger.session import use_job_settings
@@ -48,3 +49,24 @@ def desk_mail_ledger(spark: SparkSession, base: str) -> DataFrame:
     return rows.join(ledger, ["company", "report_date"], "left").select(
         "mail_id", "company", "sent_date", "report_date", "status", F.coalesce("known", F.lit(False)).alias("in_ledger")
     )
+
+
+def desk_mail_companies(spark: SparkSession, base: str, sure: float = 0.95) -> DataFrame:
+    """The company that all other hand-filed mail suggests for each mail.
+
+    ``finding`` is ``undecided`` where the clerk chose none, ``contradicted`` where the clerk's choice differs
+    from a suggestion of at least ``sure`` probability, and ``accepted`` otherwise.  Mail that nothing
+    speaks for has no suggestion.
+    """
+    mail = read_table(use_job_settings(spark), base, config.DESK_MAIL).select(
+        F.col("mail_id").alias("id"), F.nullif("label_empresa", F.lit("")).alias("company"), company_clues("from_value", "body").alias("clues")
+    )
+    suggested = suggested_companies(mail).select(F.col("id").alias("_id"), "suggested", "score")
+    finding = (
+        F.when(F.col("company").isNull(), "undecided")
+        .when((F.col("suggested") != F.col("company")) & (F.col("score") >= sure), "contradicted")
+        .otherwise("accepted")
+    )
+    return mail.join(suggested, F.col("id") == F.col("_id"), "left").select(
+        F.col("id").alias("mail_id"), "company", "suggested", "score", finding.alias("finding")
+    )

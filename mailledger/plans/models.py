@@ -2,7 +2,7 @@
 
 * notice kinds: tell notices from reports by body text and files (for
   messages whose subject marker is misspelled);
-* unknown senders: suggest a company from the address's domain;
+* unknown senders: suggest a company from address, domain and display names;
 * notice wording: group notice bodies by their wording template;
 * missing reports: forecast which companies will be silent on the next day.
 """
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from mailledger import config
 from mailledger.functions.dates import DATE_TOKEN
 from mailledger.operators.common import attach
+from mailledger.operators.company_clues import company_clues, suggested_companies
+from mailledger.operators.directory import match_senders
 from mailledger.operators.seasons import season_windows
 from mailledger.plans.mailbox import MailboxPlan
 from mailledger.plans.status import daily_status, day_facts, directory_companies
@@ -70,40 +72,24 @@ def notice_kind_model(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _domain(address: Column) -> Column:
-    return F.lower(F.substring_index(F.regexp_replace(address, r"(?U)^\s+|\s+$|>+$", ""), "@", -1))
-
-
 def unknown_sender_company_model(spark: SparkSession, base: str) -> DataFrame:
-    """Company suggestions for unknown senders, scored by what their domain's listed addresses say.
+    """The likeliest company of each unknown sender, judged by listed addresses and matched mail.
 
-    For each unknown sender with an address, the directory addresses sharing
-    its domain vote for their companies; past matched mail from that domain
-    adds weight.  The best company per sender (ties by name) is returned with
-    its score, the share of votes it got.
+    Address, domain and display names count as far as they tell companies apart (see
+    :mod:`mailledger.operators.company_clues`), so a public mail domain suggests nobody by itself.
+    One row per sender that something speaks for, with the suggestion's probability as ``score``.
     """
     plan = MailboxPlan(spark, base)
-    unknown = (
-        plan.unknown.filter(F.col("sender").contains("@"))
-        .groupBy("sender")
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .withColumn("domain", _domain(F.col("sender")))
-    )
-    listed = plan.pairs.select(_domain(F.col("email")).alias("domain"), "company").groupBy("domain", "company").agg(
-        F.count(F.lit(1)).alias("_addresses")
-    )
-    mail = plan.matched.select(_domain(F.col("sender")).alias("domain"), "company").groupBy("domain", "company").agg(
-        F.count(F.lit(1)).alias("_mail")
-    )
-    votes = listed.join(mail, ["domain", "company"], "full_outer").select(
-        "domain", "company",
-        (F.coalesce("_addresses", F.lit(0)) + F.coalesce("_mail", F.lit(0)) / F.lit(10.0)).alias("_votes"),
-    )
-    best = votes.groupBy("domain").agg(
-        F.min(F.struct(F.negative("_votes").alias("_rank"), "company")).alias("_best"), F.sum("_votes").alias("_total")
+    listed = plan.pairs.select("company", company_clues("email").alias("clues"))
+    matched = match_senders(plan.selected, plan.pairs).select("company", company_clues("from_value").alias("clues"))
+    unknown = plan.unknown.filter(F.col("sender").contains("@")).groupBy("sender").agg(
+        F.count(F.lit(1)).alias("messages"), F.array_distinct(F.flatten(F.collect_set(company_clues("from_value")))).alias("clues")
     )
-    return unknown.join(best, "domain").select(
-        "sender", "domain", "_best.company", (F.negative("_best._rank") / F.col("_total")).alias("score"), "messages"
+    known = listed.unionAll(matched).select(F.lit(None).cast("string").alias("id"), "company", "clues")
+    asked = unknown.select(F.col("sender").alias("id"), F.lit(None).cast("string").alias("company"), "clues")
+    suggested = suggested_companies(known.unionAll(asked)).filter(F.col("company").isNull())
+    return unknown.join(suggested, F.col("sender") == F.col("id")).select(
+        "sender", F.rtrim(F.lower(F.substring_index("sender", "@", -1)), F.lit(">")).alias("domain"), F.col("suggested").alias("company"), "score", "messages"
     )
 
 
