@@ -3,7 +3,7 @@
 * notice kinds: tell notices from reports by body text and files (for
   messages whose subject marker is misspelled);
 * unknown senders: suggest a company from address, domain and display names;
-* notice wording: group notice bodies by their wording template;
+* notice wording: group notice bodies that say the same in nearly the same words;
 * missing reports: forecast which companies will be silent on the next day.
 """
 
@@ -21,8 +21,10 @@ from mailledger.operators.common import attach
 from mailledger.operators.company_clues import company_clues, suggested_companies
 from mailledger.operators.directory import match_senders
 from mailledger.operators.seasons import season_windows
+from mailledger.operators.wordings import near_wordings
 from mailledger.plans.mailbox import MailboxPlan
 from mailledger.plans.status import daily_status, day_facts, directory_companies
+from mailledger.session import staged_table
 
 
 def _holdout() -> Column:
@@ -94,12 +96,12 @@ def unknown_sender_company_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def notice_text_clusters(spark: SparkSession, base: str) -> DataFrame:
-    """Notice bodies grouped by wording template.
+    """Notice bodies grouped by wording.
 
-    A template is the lower-cased body with every date token replaced by
-    ``<fecha>``, other digit runs by ``<n>`` and white space collapsed, so
-    notices that differ only in the days they name fall together.  One row
-    per template with its message and company counts and the first message's id.
+    A template is the lower-cased body with every date token, other digit run and white space
+    made alike.  Templates that share most of their words form one cluster (see
+    :func:`~mailledger.operators.wordings.near_wordings`).  One row per cluster, with its commonest
+    template, how many templates, messages and senders it has, and its first message's id.
     """
     plan = MailboxPlan(spark, base, staged_body=True)
     notices = plan.selected.filter(F.col("status") == config.STATUS_NO_REPORT).filter(
@@ -109,16 +111,20 @@ def notice_text_clusters(spark: SparkSession, base: str) -> DataFrame:
         f"trim(regexp_replace(regexp_replace(regexp_replace(lower(body), r'{DATE_TOKEN}', '<fecha>'), "
         "r'[0-9]+', '<n>'), r'(?U)\\s+', ' '))"
     )
-    with_t = notices.select("message_id", "sender", "dates", template.alias("template"))
-    stats = with_t.groupBy("template").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.countDistinct("sender").alias("senders"),
-        F.avg(F.size("dates")).alias("mean_dates"),
-        F.min("message_id").alias("first_message_id"),
+    # A common template stands on much of the mail, so its rows are counted before any join.
+    counted = staged_table(spark, notices.withColumn("text", template).groupBy("text", "sender").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.size("dates")).alias("dates"), F.min("message_id").alias("first_message_id")
+    ), "notice-templates")
+    templates = counted.groupBy("text").agg(F.sum("messages").alias("_used")).join(near_wordings(counted.select("text")), "text")
+    clusters = templates.groupBy("wording").agg(
+        F.min(F.struct(F.negative("_used").alias("minus"), "text"))["text"].alias("template"), F.count(F.lit(1)).alias("templates")
     )
-    return stats.select(
-        F.xxhash64("template").alias("cluster"), "template", "messages", "senders",
-        F.col("mean_dates").cast("double").alias("mean_dates"), "first_message_id",
+    totals = counted.join(templates.select("text", "wording"), "text").groupBy("wording").agg(
+        F.sum("messages").alias("messages"), F.countDistinct("sender").alias("senders"),
+        (F.sum("dates") / F.sum("messages")).alias("mean_dates"), F.min("first_message_id").alias("first_message_id"),
+    )
+    return clusters.join(totals, "wording").select(
+        F.xxhash64("wording").alias("cluster"), "template", "templates", "messages", "senders", "mean_dates", "first_message_id"
     )
 
 
