@@ -49,12 +49,15 @@ STEPS, SPARE = 64, 8
 PART = 2048
 #: Codewords of a part of the residual, and components in a part.
 CODES, PART_WIDTH = 256, 8
+#: Distances held at a time: vectors are taken in blocks, so memory doesn't grow with vectors times lists.
+BLOCK = 1 << 21
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre."""
     half = (centres**2).sum(axis=1) / 2
-    return np.concatenate([np.argmin(half - points[k : k + 8192] @ centres.T, axis=1) for k in range(0, max(1, len(points)), 8192)])
+    step = max(1, BLOCK // len(centres))
+    return np.concatenate([np.argmin(half - points[k : k + step] @ centres.T, axis=1) for k in range(0, max(1, len(points)), step)])
 
 
 def _centres(points: np.ndarray, count: int, seed: int, rounds: int = 8) -> np.ndarray:
@@ -91,20 +94,24 @@ class Index:
         parts = range(0, residual.shape[1], PART_WIDTH)
         return np.stack([_nearest(residual[:, k : k + PART_WIDTH], book) for k, book in zip(parts, self.books, strict=True)], axis=1)
 
-    def borders(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own list, and its distances from the borders with all lists."""
+    def own(self, unit: np.ndarray) -> np.ndarray:
+        """Each vector's own list."""
         # In double precision, as centres of a dense cluster are close to each other.
-        lists = self.lists.astype(np.float64)
-        size = (lists**2).sum(axis=1)
-        apart = np.sqrt(np.maximum(size[:, None] + size - 2 * lists @ lists.T, 1e-12))
-        far = size - 2 * unit @ lists.T
-        own = np.argmin(far, axis=1)
-        return own, (far - far[np.arange(len(unit)), own][:, None]) / (2 * apart[own])
+        return _nearest(unit, self.lists.astype(np.float64))
+
+    def borders(self, unit: np.ndarray, own: np.ndarray, behind: np.ndarray) -> np.ndarray:
+        """Distances of vectors, whose lists are ``own``, from the borders with the lists ``behind``."""
+        home, other = self.lists[own].astype(np.float64), self.lists[behind].astype(np.float64)
+        home_size, other_size = (home**2).sum(axis=1), (other**2).sum(axis=1)
+        apart = np.sqrt(np.maximum(home_size[:, None] + other_size - 2 * home @ other.T, 1e-12))
+        far = other_size - 2 * unit @ other.T
+        return (far - (home_size - 2 * np.einsum("ij,ij->i", unit, home))[:, None]) / (2 * apart)
 
     def visits(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and the lists they visit: their own, and later ones whose border is within reach."""
-        own, border = self.borders(unit)
-        return np.nonzero((border <= self.reach[own][:, None]) & (np.arange(len(self.lists)) >= own[:, None]))
+        own, lists = self.own(unit), np.arange(len(self.lists))
+        near = self.borders(unit, own, lists) <= self.reach[own][:, None]
+        return np.nonzero((near & (lists > own[:, None])) | (lists == own[:, None]))
 
     def near_pairs(self, centre: int, seekers: np.ndarray, members: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (seeker, member) with a cosine of at least ``least``; ``members`` are in the list of ``centre``."""
@@ -156,23 +163,25 @@ def _measured_reach(classes: DataFrame, index: Index, asked: np.ndarray, width:
     and a list has the farthest that its neighbours ask for, with some steps to spare.
     """
     link = np.sqrt(2 - 2 * least)
-    known = classes.sparkSession.sparkContext.broadcast((index, asked, *index.borders(asked)))
+    known = classes.sparkSession.sparkContext.broadcast((index, asked, index.own(asked)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, asked, asked_own, asked_border = known.value
+        index, asked, asked_own = known.value
         found = np.zeros((len(index.lists), STEPS + 1), dtype=np.int64)
+        rows = max(1, BLOCK // max(1, len(asked)))
         for batch in batches:
-            for k in range(0, len(batch), 1024):
-                unit = _matrix(batch["vector"].slice(k, 1024), width)
+            for k in range(0, len(batch), rows):
+                unit = _matrix(batch["vector"].slice(k, rows), width)
                 a, b = np.nonzero(unit @ asked.T >= least)
-                near = np.unique(a)
-                own, border = np.zeros(len(unit), np.int64), np.zeros((len(unit), len(index.lists)))
-                own[near], border[near] = index.borders(unit[near])
+                (near, a), (met, b) = np.unique(a, return_inverse=True), np.unique(b, return_inverse=True)
+                own, met_own = index.own(unit[near]), asked_own[met]
+                (lists, at), (met_lists, met_at) = np.unique(own, return_inverse=True), np.unique(met_own, return_inverse=True)
                 # The vector of the earlier list visits the later one.
-                first = own[a] < asked_own[b]
-                needed = np.where(first, border[a, asked_own[b]], asked_border[b, own[a]]) / link
-                across = own[a] != asked_own[b]
-                np.add.at(found, (np.where(first, own[a], asked_own[b])[across], np.clip(needed[across] * STEPS, 0, STEPS).astype(np.int64)), 1)
+                first = own[a] < met_own[b]
+                there, back = index.borders(unit[near], own, met_lists), index.borders(asked[met], met_own, lists)
+                needed = np.where(first, there[a, met_at[b]], back[b, at[a]]) / link
+                across = own[a] != met_own[b]
+                np.add.at(found, (np.where(first, own[a], met_own[b])[across], np.clip(needed[across] * STEPS, 0, STEPS).astype(np.int64)), 1)
         at, step = np.nonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(step), pa.array(found[at, step])], ["list", "step", "n"])
 
@@ -189,11 +198,16 @@ def _measured_reach(classes: DataFrame, index: Index, asked: np.ndarray, width:
 def _links(classes: DataFrame, width: int, least: float) -> DataFrame:
     """``(key, links, other)``: links found in one task to a vector, and a vector it is connected with."""
     spark = classes.sparkSession
-    lists = int(np.clip(classes.count() // LIST_SIZE, 1, MOST_LISTS))
-    sample = classes.orderBy(F.xxhash64("key"), "key").limit(FITTED * max(lists, LIST_SIZE)).select("vector").toArrow()
+    size = classes.count()
+    lists = int(np.clip(size // LIST_SIZE, 1, MOST_LISTS))
+    fitted_on, draw = FITTED * max(lists, LIST_SIZE), F.xxhash64("key")
+    # Somewhat more draws than asked for pass, so that one task doesn't get as many from every partition.
+    below = int(2**64 * min(1.0, (1.2 * fitted_on + 1000) / max(size, 1))) - 2**63
+    few = classes.where(draw <= min(below, 2**63 - 1))
+    sample = few.orderBy(draw, "key").limit(fitted_on).select("vector").toArrow()
     sample = _matrix(sample["vector"], width)
     index = Index.fit(sample.astype(np.float32), lists)
-    own = index.borders(sample)[0]
+    own = index.own(sample)
     order = np.argsort(own, kind="stable")
     place = np.arange(len(own)) - np.searchsorted(own[order], own[order])
     index.reach = _measured_reach(classes, index, sample[order[place < ASKED]], width, least)
@@ -203,10 +217,11 @@ def _links(classes: DataFrame, width: int, least: float) -> DataFrame:
     def visited(vectors: pa.Array) -> pa.Array:
         """The lists to visit, the own one first."""
         out = []
-        for k in range(0, len(vectors), 2048):
-            unit = _matrix(vectors.slice(k, 2048), width)
-            rows, lists = fitted.value.visits(unit)
-            out += np.split(lists.astype(np.int32), np.searchsorted(rows, np.arange(1, len(unit))))
+        step = max(1, BLOCK // lists)
+        for k in range(0, len(vectors), step):
+            unit = _matrix(vectors.slice(k, step), width)
+            rows, found = fitted.value.visits(unit)
+            out += np.split(found.astype(np.int32), np.searchsorted(rows, np.arange(1, len(unit))))
         return pa.array(out, pa.list_(pa.int32()))
 
     seen = classes.select("key", "n", "vector", F.posexplode(visited("vector")).alias("visit", "list"))

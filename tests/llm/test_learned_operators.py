@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -148,6 +149,23 @@ def test_links_of_evenly_spread_vectors(spark):
     assert 0.98 * ((unit @ unit.T >= 0.9).sum() - 6000) <= found <= (unit @ unit.T >= 0.9).sum() - 6000
 
 
+def test_index_of_many_lists_takes_little_memory(spark, monkeypatch):
+    """The driver never holds a distance for every pair of a sampled vector and a list."""
+    monkeypatch.setattr(embeddings, "LIST_SIZE", 4)
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=(3000, 8))
+    vectors = np.concatenate([base, base + 0.01 * rng.normal(size=base.shape)])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    tracemalloc.start()
+    try:
+        found = embeddings.near_duplicate_vectors(table)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.where("n_links > 0").count() == len(vectors)
+    assert peak < 8 * len(vectors) * (len(vectors) // 4)
+
+
 def test_links_in_a_dense_cluster_of_few_directions(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=16) + 1.5 * rng.normal(size=(3000, 3)) @ rng.normal(size=(3, 16))
