@@ -77,6 +77,26 @@ def test_malformed_body_does_not_stop_the_job(spark):
     assert spark.createDataFrame([("QUJD\n",)], "data string").select(is_valid_base64url(F.col("data"))).first()[0] is False
 
 
+def test_files_fetched_between_batches(spark, small, single, tmp_path):
+    """Each batch finds the attached files that were fetched by then."""
+    messages, blobs = (read_table(spark, small, name) for name in ("mail_messages", "mail_attachments"))
+    early = F.xxhash64("message_id") % 2 == 0
+    (tmp_path / "base").mkdir()
+    base = folder_with(small, tmp_path / "base", mail_attachments=blobs.filter(early))
+    job = MailboxIngest(spark, base, str(tmp_path / "root"), seed_processed=False)
+    job.process_batch(messages.filter(early), 0, "halves")
+    blobs.filter(~early).write.mode("append").parquet(f"{base}/mail_attachments.parquet")
+    job.process_batch(messages.filter(~early), 1, "halves")
+    assert outputs(job) == single
+
+
+def test_rows_of_one_file_are_parsed_by_several_tasks(spark, small, tmp_path, monkeypatch):
+    job, facts = MailboxIngest(spark, small, str(tmp_path)), []
+    monkeypatch.setattr(job, "_ingest", lambda found, *_: facts.append(found))
+    job.process_batch(read_table(spark, small, "mail_messages"), 0, "one-file")
+    assert "RepartitionByExpression" in facts[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_long_chain_of_shared_addresses(spark, small, tmp_path):
     pairs = [(f"a{k:03}@x.pe", f"C{k + step:03}") for k in range(130) for step in (0, 1)]
     directory = spark.createDataFrame(pairs, "correo string, label_empresa string").selectExpr("*", "'' AS zona", "'' AS estado")
