@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from mailledger.operators.messages import with_message_columns
+from mailledger.operators.messages import dealt_rows, with_message_columns
 from mailledger.session import ship_package, use_job_settings
 
 #: What a report needs of a message; times in microseconds and days as numbers, the same in every time zone.
@@ -57,7 +57,7 @@ def follow_messages(messages: DataFrame, table: str, checkpoint: str, partitions
     """
     spark = use_job_settings(messages.sparkSession)
     ship_package(spark)
-    rows = with_message_columns(messages).select(
+    rows = with_message_columns(dealt_rows(messages)).select(
         "message_id",
         F.unix_micros("exported_at").alias("exported"),
         F.unix_micros("received_at").alias("received"),
