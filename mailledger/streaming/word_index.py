@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailledger.functions.words import folded, words_in
-from mailledger.operators.messages import first_rows, with_message_columns
+from mailledger.operators.messages import dealt_rows, first_rows, with_message_columns
 from mailledger.session import use_job_settings
 from mailledger.sinks.batches import BatchStore
 from mailledger.streaming.ingest import drain
@@ -67,7 +67,7 @@ class WordIndex:
         # Only rows that count have their bodies decoded and moved.
         written = self.spark.read.schema(_INDEXED).parquet(f"{self.store.root}/indexed/batch_id={batch_id}")
         counted = rows.join(written.select("message_id", "exported_at"), ["message_id", "exported_at"], "left_semi")
-        texts = with_message_columns(counted).select("message_id", "exported_at", "subject", "body")
+        texts = with_message_columns(dealt_rows(counted)).select("message_id", "exported_at", "subject", "body")
         self.store.write("postings", self._sorted(message_words(first_rows(texts))), batch_id)
         self.store.commit(batch_id, pending=written.count(), ledger_rows=0, rejects=0, season=None,
                           source=source, source_batch=source_batch)

@@ -12,6 +12,7 @@ from mailledger.functions.words import words_in
 from mailledger.plans.core import unread_selection
 from mailledger.session import scratch_path
 from mailledger.sources.tables import MailTables
+from mailledger.streaming import word_index
 from mailledger.streaming.word_index import WordIndex, message_words
 
 
@@ -73,3 +74,10 @@ def test_a_stopped_batch_is_written_again(spark, small, monkeypatch):
     whole = WordIndex(spark, scratch_path(spark, "words"))
     whole.add(messages, 0, "all")
     assert index.postings().exceptAll(whole.postings()).isEmpty() and index.postings().count() == whole.postings().count()
+
+
+def test_rows_of_one_file_are_parsed_by_several_tasks(spark, small, monkeypatch):
+    parse, parsed = word_index.with_message_columns, []
+    monkeypatch.setattr(word_index, "with_message_columns", lambda rows: parsed.append(rows) or parse(rows))
+    WordIndex(spark, scratch_path(spark, "words")).add(MailTables(spark, small).messages, 0, "one-file")
+    assert "RepartitionByExpression" in parsed[0]._jdf.queryExecution().analyzed().toString()
