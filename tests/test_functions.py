@@ -12,8 +12,8 @@ from mailledger.functions import dates as D
 from mailledger.functions import headers as H
 from mailledger.functions import keys as K
 from mailledger.functions import send_time as S
-from mailledger.functions.encoding import is_valid_base64url, utf8_text
-from mailledger.functions.mime import with_body
+from mailledger.functions.encoding import decode_base64url, is_valid_base64url, utf8_text
+from mailledger.functions.mime import decode_sql, with_body
 from mailledger.schemas import PAYLOAD
 
 
@@ -178,3 +178,16 @@ def test_ledger_line_quoting(spark):
     )
     line = df.selectExpr(f"{K.ledger_line_sql('a', 'b', 'c', 'd', 'e')} AS l").first()["l"]
     assert line == '2024-01-02,,,"Sur, ""S.A.""",reporte\n'
+
+
+def test_well_formed_text_is_not_searched_for_stray_characters(spark):
+    """Stray characters are skipped wherever they stand, but only texts that have some are searched for them."""
+    text = "¿Zarpó? ÿþ~~ " * 9
+    plain = base64.urlsafe_b64encode(text.encode()).decode()
+    broken = "\r\n".join(plain[k : k + 20] for k in range(0, len(plain), 20)) + "\n"
+    rows = spark.createDataFrame([(plain,), (plain.rstrip("="),), (broken,), ("=" + plain,), (plain + "\n",)], "v string")
+    assert {r.out for r in rows.selectExpr(f"{decode_sql('v')} AS out").collect()} == {text}
+    well_formed = spark.createDataFrame([(plain,), (plain.rstrip("="),)], "v string")
+    assert {bytes(r.out) for r in well_formed.select(decode_base64url(F.col("v")).alias("out")).collect()} == {text.encode()}
+    plan = rows.selectExpr(decode_sql("v"))._jdf.queryExecution().analyzed().toString()
+    assert plan.index("RLIKE") < plan.index("regexp_replace") and "translate" not in plan
