@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mailledger.functions.encoding import is_valid_base64url
 from mailledger.functions.mime import decode_sql
+from mailledger.operators.attachments import neighbouring_blobs, with_contents
 from mailledger.plans.senders import sender_identity_groups
 from mailledger.session import checkpoint_root
 from mailledger.sources.tables import read_table
@@ -90,6 +91,19 @@ def test_files_fetched_between_batches(spark, small, single, tmp_path):
     assert outputs(job) == single
 
 
+def test_a_batch_moves_only_blobs_near_its_own(spark, tmp_path):
+    # Made-up files of 5,000 messages, of which a batch names three.
+    spark.range(5000).selectExpr("concat('m', id) AS message_id", "'a' AS attachment_id", "'QUJD' AS data").coalesce(1).write.parquet(
+        str(tmp_path / "blobs"))
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    blobs = spark.read.parquet(str(tmp_path / "blobs")).select("*", place.alias("blob_row"))
+    rows = blobs.filter("message_id IN ('m7', 'm9', 'm4999')").drop("data")
+    near = neighbouring_blobs(rows, blobs)
+    assert near.columns == blobs.columns and near.count() == 1024 + 5000 - 4096
+    assert {tuple(r) for r in with_contents(rows.select("message_id", "attachment_id", "blob_row"), near).select(
+        "message_id", "content").collect()} == {(m, b"ABC") for m in ("m7", "m9", "m4999")}
+
+
 def test_rows_of_one_file_are_parsed_by_several_tasks(spark, small, tmp_path, monkeypatch):
     job, facts = MailboxIngest(spark, small, str(tmp_path)), []
     monkeypatch.setattr(job, "_ingest", lambda found, *_: facts.append(found))
