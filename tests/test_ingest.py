@@ -104,6 +104,14 @@ def test_a_batch_moves_only_blobs_near_its_own(spark, tmp_path):
         "message_id", "content").collect()} == {(m, b"ABC") for m in ("m7", "m9", "m4999")}
 
 
+def test_counting_stored_objects_moves_no_contents(spark, small, single, tmp_path):
+    job = MailboxIngest(spark, small, str(tmp_path), seed_processed=False)
+    job.run_once()
+    counted = job.object_store().agg(F.count(F.lit(1)).alias("n"))
+    assert "content" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    assert counted.first().n == len(single["objects"])
+
+
 def test_rows_of_one_file_are_parsed_by_several_tasks(spark, small, tmp_path, monkeypatch):
     job, facts = MailboxIngest(spark, small, str(tmp_path)), []
     monkeypatch.setattr(job, "_ingest", lambda found, *_: facts.append(found))
