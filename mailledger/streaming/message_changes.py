@@ -1,73 +1,38 @@
-"""The mailbox as a stream of changes, for reports that stay current.
+"""The mailbox as a stream of exports, for reports that stay current.
 
 Each message counts through its earliest export.  A stream may bring that export late, after
-a later one was already counted.  So Spark keeps a state per message: the export that
-counts now, with the few columns the reports need.  An earlier one withdraws it (``change`` -1)
-and takes its place (``change`` +1); exports that change nothing leave no trace.
+a later one was already counted, and may bring an export again.  So Spark keeps a state of the
+exports it has seen: one that comes again is dropped before it is parsed.
 
-The changes are appended to a table by Spark's own file sink, each exactly once, so a batch
-costs what it brings, however many came before.  :func:`counted_messages` nets the changes into
-the selected messages as they stand, and the reports of the batch jobs apply to those.
+The new exports' facts, the few columns the reports need, are appended to a table by Spark's own
+file sink, each exactly once, so a batch costs what it brings, however many came before.
+:func:`counted_messages` takes each message's earliest export from that table, and the reports of
+the batch jobs apply to the selected ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from mailledger.operators.messages import dealt_rows, first_rows, selected_messages, with_message_columns
+from mailledger.session import use_job_settings
 
-from mailledger.operators.messages import dealt_rows, with_message_columns
-from mailledger.session import ship_package, use_job_settings
-
-#: What a report needs of a message; times in microseconds and days as numbers, the same in every time zone.
-_FACTS = "exported bigint, received bigint, selected boolean, sender string, status string, has_body boolean, " \
-         "sent_day int, sent_time string, body_days array<int>"
+#: What a report needs of a message.
+_FACTS = "message_id string, exported_at timestamp, received_at timestamp, selected boolean, sender string, " \
+         "status string, has_body boolean, sent_date date, sent_time string, dates array<date>"
 _NAMES = [column.split()[0] for column in _FACTS.split(", ")]
-_CHANGES = f"message_id string, change int, {_FACTS}"
-
-
-class EarliestExport(StatefulProcessor):
-    """Keeps the export by which a message counts, and tells what changes when an earlier one arrives."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counted = handle.getValueState("counted", _FACTS)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        first = min(rows, key=lambda row: row.exported)
-        before = dict(zip(_NAMES, self.counted.get())) if self.counted.exists() else None
-        if before and before["exported"] <= first.exported:
-            return
-        after = {name: first[name] for name in _NAMES}
-        self.counted.update(tuple(after.values()))
-        for change, facts in ((-1, before), (1, after)):
-            if facts and facts["selected"]:
-                yield Row(message_id=key[0], change=change, **facts)
-
-    def close(self) -> None:
-        pass
 
 
 def follow_messages(messages: DataFrame, table: str, checkpoint: str, partitions: int | None = None) -> None:
-    """Append the changes that the stream ``messages`` holds now to ``table``; a restart goes on where it ended.
+    """Append the exports that the stream ``messages`` newly holds to ``table``; a restart goes on where it ended.
 
-    ``partitions`` (by default one for each core there is) is over how many tasks the messages' states are
+    ``partitions`` (by default one for each core there is) is over how many tasks the state is
     spread.  It is set when a checkpoint is new and stays as it is afterwards.
     """
     spark = use_job_settings(messages.sparkSession)
-    ship_package(spark)
-    rows = with_message_columns(dealt_rows(messages)).select(
-        "message_id",
-        F.unix_micros("exported_at").alias("exported"),
-        F.unix_micros("received_at").alias("received"),
-        "selected", "sender", "status", "has_body",
-        F.unix_date("sent_date").alias("sent_day"),
-        "sent_time",
-        F.transform("dates", F.unix_date).alias("body_days"),
-    )
-    changes = rows.groupBy("message_id").transformWithState(EarliestExport(), _CHANGES, "Append", "None")
-    stream = changes.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    new = dealt_rows(messages).dropDuplicates(["message_id", "exported_at"])
+    facts = with_message_columns(new).select(*_NAMES)
+    stream = facts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions or spark.sparkContext.defaultParallelism)
     try:
@@ -78,16 +43,5 @@ def follow_messages(messages: DataFrame, table: str, checkpoint: str, partitions
 
 
 def counted_messages(spark: SparkSession, table: str) -> DataFrame:
-    """The selected messages as they stand after all changes in ``table``, one row each, as facts of a ``MailboxPlan``."""
-    changes = spark.read.schema(_CHANGES).parquet(table)
-    standing = changes.groupBy("message_id", "exported").agg(
-        F.sum("change").alias("change"), F.first(F.struct(*_NAMES)).alias("m")).where("change > 0")
-    return standing.select(
-        "message_id",
-        F.timestamp_micros("m.exported").alias("exported_at"),
-        F.timestamp_micros("m.received").alias("received_at"),
-        "m.selected", "m.sender", "m.status", "m.has_body",
-        F.date_from_unix_date("m.sent_day").alias("sent_date"),
-        "m.sent_time",
-        F.transform("m.body_days", F.date_from_unix_date).alias("dates"),
-    )
+    """The selected messages by their earliest export in ``table``, one row each, as facts of a ``MailboxPlan``."""
+    return selected_messages(first_rows(spark.read.schema(_FACTS).parquet(table)))
