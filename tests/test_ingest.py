@@ -108,7 +108,9 @@ def test_counting_stored_objects_moves_no_contents(spark, small, single, tmp_pat
     job = MailboxIngest(spark, small, str(tmp_path), seed_processed=False)
     job.run_once()
     counted = job.object_store().agg(F.count(F.lit(1)).alias("n"))
-    assert "content" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    plan = counted._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # A relation's line names all columns of its table, the others only what is read.
+    assert not [line for line in plan if "content#" in line and "Relation" not in line]
     assert counted.first().n == len(single["objects"])
 
 
